@@ -32,5 +32,5 @@ def age_on_oct1(birth_date: Column | str, season: Column | str) -> Column:
     """Whole years of age on 1 October of the season's start year."""
     b = F.col(birth_date) if isinstance(birth_date, str) else birth_date
     s = F.col(season) if isinstance(season, str) else season
-    ref = F.make_date(s, F.lit(10), F.lit(1))
-    return F.floor(F.months_between(ref, b) / 12).cast("int")
+    not_yet = (F.month(b) > 10) | ((F.month(b) == 10) & (F.dayofmonth(b) > 1))
+    return (s - F.year(b) - not_yet.cast("int")).cast("int")

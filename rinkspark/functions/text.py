@@ -5,10 +5,8 @@ from __future__ import annotations
 import re
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def normalise_code(c: Column | str) -> Column:
@@ -17,23 +15,34 @@ def normalise_code(c: Column | str) -> Column:
     return F.upper(F.trim(col))
 
 
-def _fold_name(text: str | None) -> str | None:
-    if text is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", text)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return re.sub(r"\s+", " ", stripped.casefold()).strip()
+def _accent_table(first: int = 0x00C0, last: int = 0x024F) -> tuple[str, str]:
+    """Latin letters with diacritics and their base letters, derived by a
+    rule: a character maps to the first character of its compatibility
+    decomposition when that decomposition is a plain ASCII letter followed
+    by combining marks only."""
+    src, dst = [], []
+    for cp in range(first, last + 1):
+        ch = chr(cp)
+        parts = unicodedata.normalize("NFKD", ch)
+        if len(parts) > 1 and parts[0].isascii() and parts[0].isalpha() \
+                and all(unicodedata.combining(p) for p in parts[1:]):
+            src.append(ch)
+            dst.append(parts[0])
+    return "".join(src), "".join(dst)
 
 
-@F.pandas_udf(T.StringType())
-def _fold_name_udf(s: pd.Series) -> pd.Series:
-    return s.map(_fold_name, na_action="ignore")
+_ACCENTED, _BASE = _accent_table()
 
 
 def normalise_name(c: Column | str) -> Column:
-    """Person names compared without case, accents or extra spacing."""
+    """Person names compared without case, accents or extra spacing.
+
+    Runs in the JVM: precomposed accented Latin letters are mapped to their
+    base letter, separate combining marks are removed, then the text is
+    lower-cased, trimmed and inner white space collapsed to one space."""
     col = F.col(c) if isinstance(c, str) else c
-    return _fold_name_udf(col)
+    base = F.regexp_replace(F.translate(col, _ACCENTED, _BASE), r"\p{M}+", "")
+    return F.trim(F.regexp_replace(F.lower(base), r"\s+", " "))
 
 
 _CAMEL = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")

@@ -106,3 +106,286 @@ def rate_per_60(spark: SparkSession, tables_dir: str) -> DataFrame:
         per_60_checked("goals", "toi_seconds").alias("goals_per_60"),
         per_60_checked(F.col("goals") + F.col("assists"), F.col("toi_seconds")).alias("points_per_60"),
         per_60_checked("shots", "toi_seconds").alias("shots_per_60"))
+
+
+# ------------------------------------------------------------ shot reports
+from rinkspark.plans import (absences, controls, inference, injuries, performance,  # noqa: E402
+                             schedule_audit, shot_reports, xg)
+from rinkspark.plans.context import StudyInputs  # noqa: E402
+from rinkspark.sources import injury_pages  # noqa: E402
+
+
+def _loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shots.loaded_shots(_t(spark, tables_dir, "shot_rows"))
+
+
+def shot_clean(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish the clean shot table (one row per shot of each file) after a
+    shot load, with a per-file report of repeats removed."""
+    wh = _wh(spark, warehouse_dir)
+    ingest.load_shots(wh, _t(spark, tables_dir, "shot_rows"))
+    loaded = ingest.stored_shots(wh)
+    wh.write_version("clean.shots", shot_reports.shot_clean(loaded), partition_by=["season"])
+    wh.write_version("clean.shots_repeats_removed", shot_reports.repeats_removed(loaded))
+    return wh.read("clean.shots").select(*shot_reports.CLEAN_SHOT_COLUMNS)
+
+
+def shot_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shot_reports.shot_type_mix(_loaded(spark, tables_dir))
+
+
+def shot_location_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shot_reports.shot_location_grid(_loaded(spark, tables_dir))
+
+
+def top_shooters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shot_reports.top_shooters(_loaded(spark, tables_dir))
+
+
+def approx_distinct_shooters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shot_reports.approx_distinct_shooters(_loaded(spark, tables_dir))
+
+
+def approx_xg_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shot_reports.approx_xg_quantiles(_loaded(spark, tables_dir))
+
+
+def team_game_xg_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shot_reports.team_game_xg_share(ingest.shots_per_game(_loaded(spark, tables_dir)))
+
+
+def goalie_shot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shot_reports.goalie_shot_summary(_t(spark, tables_dir, "shot_rows"))
+
+
+def duplicate_shot_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shot_reports.duplicate_shot_report(_t(spark, tables_dir, "shot_rows"))
+
+
+def shot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shot_reports.shot_features(_t(spark, tables_dir, "shot_rows"))
+
+
+def team_season_shot_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shot_reports.team_season_shot_shares(_t(spark, tables_dir, "shot_rows"))
+
+
+def clean_key_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = StudyInputs(spark, tables_dir)
+    return shot_reports.clean_key_conform(ctx.loaded_shots, ctx.schedule)
+
+
+def vendor_xg_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return xg.vendor_xg_evaluation(_loaded(spark, tables_dir))
+
+
+def vendor_xg_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return xg.vendor_xg_calibration(_loaded(spark, tables_dir))
+
+
+def xg_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return xg.xg_model(_t(spark, tables_dir, "shot_rows"))
+
+
+def xg_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return xg.xg_model_comparison(_t(spark, tables_dir, "shot_rows"))
+
+
+# -------------------------------------------------------- schedule audits
+def schedule_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    listing_rows, _ = schedule.listings(_t(spark, tables_dir, "schedule_docs"))
+    return schedule_audit.schedule_state_changes(listing_rows)
+
+
+def schedule_week_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return schedule_audit.schedule_week_coverage(_t(spark, tables_dir, "schedule_docs"))
+
+
+def schedule_shot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = StudyInputs(spark, tables_dir)
+    return schedule_audit.schedule_shot_coverage(ctx.schedule, ctx.loaded_shots)
+
+
+def game_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    listing_rows, _ = schedule.listings(_t(spark, tables_dir, "schedule_docs"))
+    return schedule_audit.game_results(listing_rows)
+
+
+# ------------------------------------------------------------- game logs
+def game_log_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from rinkspark.operators.ordering import earliest_and_latest
+    log = people.typed_game_log(_t(spark, tables_dir, "game_logs"))
+    both = earliest_and_latest(log, ["player_id", "game_id"], "fetched_at",
+                               ["goals", "assists", "shots", "toi_seconds"])
+    differs = None
+    for c in ("goals", "assists", "shots", "toi_seconds"):
+        d = ~F.col(f"first_{c}").eqNullSafe(F.col(f"last_{c}"))
+        differs = d if differs is None else differs | d
+    return both.filter(differs).select(
+        "player_id", "game_id", "first_fetched_at", "last_fetched_at", "first_goals", "last_goals",
+        F.col("first_toi_seconds").alias("first_toi"), F.col("last_toi_seconds").alias("last_toi"))
+
+
+def player_season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return performance.player_season_totals(StudyInputs(spark, tables_dir).clean_log)
+
+
+def season_scoring_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = StudyInputs(spark, tables_dir)
+    return performance.season_scoring_rollup(ctx.clean_log, ctx.table("team_rosters"))
+
+
+def performance_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = StudyInputs(spark, tables_dir)
+    return performance.performance_metrics(ctx.clean_log, ctx.loaded_shots)
+
+
+def scoring_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return performance.scoring_leaders(performance_metrics(spark, tables_dir))
+
+
+def age_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = StudyInputs(spark, tables_dir)
+    return performance.age_curves(performance.performance_metrics(ctx.clean_log, ctx.loaded_shots), ctx.skaters)
+
+
+def approx_rate_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = StudyInputs(spark, tables_dir)
+    return performance.approx_rate_percentiles(
+        performance.performance_metrics(ctx.clean_log, ctx.loaded_shots), ctx.table("team_rosters"))
+
+
+# ------------------------------------------------------------- absences
+def team_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return StudyInputs(spark, tables_dir).team_schedule
+
+
+def roster_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return StudyInputs(spark, tables_dir).stints
+
+
+def player_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return StudyInputs(spark, tables_dir).appearances
+
+
+def absence_study(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
+                  min_length: int = 3) -> DataFrame:
+    """Write the clean team schedule and appearances and the episode mart;
+    returns the episodes read back.  Each table is written once and the
+    next step reads it back, which also cuts the lineage."""
+    wh = _wh(spark, warehouse_dir)
+    ctx = StudyInputs(spark, tables_dir)
+    wh.write_version("clean.team_schedule", ctx.team_schedule, sort_within=["team_id", "season", "game_no"])
+    sched = wh.read("clean.team_schedule")
+    app = absences.player_appearances(ctx.stints, sched, ctx.clean_log)
+    wh.write_version("clean.player_appearances", app, sort_within=["player_id", "season", "team_id", "game_date"])
+    eps = absences.absence_episodes(wh.read("clean.player_appearances"), min_length)
+    wh.write_version("mart.absence_episodes", eps)
+    return wh.read("mart.absence_episodes").select(*absences.EPISODE_COLUMNS)
+
+
+def absence_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = StudyInputs(spark, tables_dir)
+    return absences.absence_reconcile(ctx.appearances, ctx.episodes(3), ctx.labels_raw)
+
+
+def proxy_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return absences.proxy_correlation(absence_reconcile(spark, tables_dir))
+
+
+def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = StudyInputs(spark, tables_dir)
+    return absences.threshold_sweep(ctx.appearances, ctx.labels_raw)
+
+
+def absence_validation(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the label list, write the reconciliation mart at minimum length
+    3, and return the ranked threshold sweep (rank 1 is the choice)."""
+    wh = _wh(spark, warehouse_dir)
+    ctx = StudyInputs(spark, tables_dir)
+    labels = ingest.load_labels(wh, ctx.table("missed_game_labels"))
+    app = ctx.appearances
+    wh.write_version("mart.absence_reconcile", absences.absence_reconcile(app, ctx.episodes(3), labels))
+    sweep = absences.threshold_sweep(app, labels)
+    wh.write_version("mart.threshold_sweep", sweep)
+    return wh.read("mart.threshold_sweep").select("min_length", "n_pairs", "pearson_r", "rank")
+
+
+def coverage_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = StudyInputs(spark, tables_dir)
+    return absences.coverage_checks(ctx.clean_log, ctx.episodes(3))
+
+
+def player_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = StudyInputs(spark, tables_dir)
+    return absences.player_availability(ctx.appearances, ctx.episodes(3))
+
+
+def rolling_rates(spark: SparkSession, tables_dir: str, window: int = 10) -> DataFrame:
+    return performance.rolling_rates(StudyInputs(spark, tables_dir).appearances, window)
+
+
+def pre_post_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = StudyInputs(spark, tables_dir)
+    return performance.pre_post_metrics(ctx.episodes(3), ctx.appearances)
+
+
+def recovery_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = StudyInputs(spark, tables_dir)
+    return performance.recovery_curve(ctx.episodes(3), ctx.appearances)
+
+
+def matched_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = StudyInputs(spark, tables_dir)
+    return controls.matched_controls(ctx.episodes(3, with_game_no=True), ctx.appearances, ctx.skaters)
+
+
+def matched_controls_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = StudyInputs(spark, tables_dir)
+    eps = ctx.episodes(3, with_game_no=True)
+    return controls.matched_controls_summary(eps, controls.matched_controls(eps, ctx.appearances, ctx.skaters))
+
+
+def bootstrap_ci(spark: SparkSession, tables_dir: str, replicates: int = 1000, seed: int = 7) -> DataFrame:
+    ctx = StudyInputs(spark, tables_dir)
+    return inference.bootstrap_ci(ctx.episodes(3), ctx.appearances, replicates, seed)
+
+
+def mixed_effects_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = StudyInputs(spark, tables_dir)
+    return inference.mixed_effects_fit(inference.model_rows(ctx.episodes(3), ctx.appearances, ctx.skaters))
+
+
+def cluster_robust_ols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = StudyInputs(spark, tables_dir)
+    return inference.cluster_robust_ols(inference.model_rows(ctx.episodes(3), ctx.appearances, ctx.skaters))
+
+
+# ------------------------------------------------------------- injuries
+def injury_snapshots(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Upsert snapshot rows of all pages and write the layout report."""
+    wh = _wh(spark, warehouse_dir)
+    pages = _t(spark, tables_dir, "injury_pages")
+    stored = wh.read("raw.injury_snapshots") if wh.exists("raw.injury_snapshots") else None
+    snaps = injuries.upsert_snapshots(injury_pages.parse_rows(pages), stored)
+    wh.write_version("raw.injury_snapshots", snaps, sort_within=["snapshot_date", "player_csk"])
+    wh.write_version("raw.injury_page_issues", injury_pages.layout_report(pages))
+    return wh.read("raw.injury_snapshots").select(*injuries.SNAPSHOT_COLUMNS)
+
+
+def snapshot_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pages = _t(spark, tables_dir, "injury_pages")
+    return injuries.snapshot_episodes(injuries.injury_snapshots(pages), injuries.capture_dates(pages))
+
+
+def injury_report_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Snapshot upsert, layout report and the injury-episode mart."""
+    wh = _wh(spark, warehouse_dir)
+    snaps = injury_snapshots(spark, tables_dir, wh.root)
+    pages = _t(spark, tables_dir, "injury_pages")
+    wh.write_version("mart.injury_episodes", injuries.snapshot_episodes(snaps, injuries.capture_dates(pages)))
+    return wh.read("mart.injury_episodes")
+
+
+def label_player_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return injuries.label_player_match(_t(spark, tables_dir, "missed_game_labels"), _t(spark, tables_dir, "team_rosters"))

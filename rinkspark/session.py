@@ -70,5 +70,37 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def env_flag(name: str, default: str = "") -> str:
-    return os.environ.get(name, default)
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of the session.
+
+    Pandas UDFs and ``mapInPandas`` functions are pickled by reference, so
+    workers must import ``rinkspark``.  Where it is not installed on the
+    executors, a zip of the package is written to the session's shared
+    folder (when that folder is on a local or mounted file system) and
+    added with ``addPyFile``.  Called once per application.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+    import rinkspark
+    root = shared_dir(spark)
+    if "://" in root and not root.startswith("file:"):
+        _SHIPPED.add(app)
+        return
+    local = root[len("file:"):] if root.startswith("file:") else root
+    folder = os.path.join(local, f"pyfiles-{uuid.uuid4().hex[:12]}")
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "rinkspark.zip")
+    pkg_dir = os.path.dirname(os.path.abspath(rinkspark.__file__))
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)

@@ -103,7 +103,8 @@ def season_weeks(seasons: DataFrame, season_col: str = "season") -> DataFrame:
     first = F.next_day(F.date_sub(F.make_date(y, F.lit(CALENDAR_START[0]), F.lit(CALENDAR_START[1])), 1), "MON")
     last = F.make_date(y + 1, F.lit(CALENDAR_END[0]), F.lit(CALENDAR_END[1]))
     weeks = F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))
-    out = seasons.select(y.alias("season"), F.explode(weeks).alias("week_start"))
+    keep = [c for c in seasons.columns if c != season_col]
+    out = seasons.select(*keep, y.alias("season"), F.explode(weeks).alias("week_start"))
     return out.withColumn("week_text", F.date_format("week_start", "yyyy-MM-dd"))
 
 

@@ -143,6 +143,8 @@ def read_zipped_csv(spark: SparkSession, folder: str, glob: str = "*.zip") -> Da
     NULL.  The result is shaped like the feed: bound columns as text plus
     ``source_file`` (the member's path inside the archive).
     """
+    from rinkspark.session import ship_package
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
     rows = files.select("path", "content").repartition(F.col("path")).mapInPandas(_unzip_batches, _ZIP_OUT)
     checked = rows.withColumn(
