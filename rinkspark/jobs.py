@@ -389,3 +389,100 @@ def injury_report_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: st
 
 def label_player_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return injuries.label_player_match(_t(spark, tables_dir, "missed_game_labels"), _t(spark, tables_dir, "team_rosters"))
+
+
+# ------------------------------------------------- studies without a fixed form
+from rinkspark.plans import projection, ridge, triangulation  # noqa: E402
+
+
+def recovery_study(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
+                   replicates: int = 1000, seed: int = 7) -> DataFrame:
+    """Recovery after absence: the per-team and league curves of points per
+    60 by games since return, league bootstrap bands, the matched controls'
+    own rate as a baseline, and the mixed model's per-game recovery slope.
+
+    Components are written to the warehouse (mart.recovery_curve,
+    mart.recovery_bands, mart.episode_controls, mart.recovery_model) and the
+    combined table is returned: one row per (team_id, offset), team_id NULL
+    for the league."""
+    wh = _wh(spark, warehouse_dir)
+    ctx = StudyInputs(spark, tables_dir)
+    wh.write_version("clean.player_appearances", ctx.appearances)
+    app = wh.read("clean.player_appearances")
+    eps_full = absences.absence_episodes(app, 3, with_game_no=True)
+    wh.write_version("mart.absence_episodes_study", eps_full)
+    eps_full = wh.read("mart.absence_episodes_study")
+    eps = eps_full.select(*absences.EPISODE_COLUMNS)
+    wh.write_version("mart.recovery_curve", performance.recovery_curve(eps, app))
+    wh.write_version("mart.recovery_bands", inference.bootstrap_ci(eps, app, replicates, seed))
+    pairs = controls.matched_controls(eps_full, app, ctx.skaters)
+    wh.write_version("mart.episode_controls", pairs)
+    model = inference.mixed_effects_fit(inference.model_rows(eps, app, ctx.skaters))
+    wh.write_version("mart.recovery_model", model)
+    # Baseline: matched controls' season points per 60, pooled per episode team and league.
+    season_rate = app.filter("played").groupBy("player_id", "season").agg(
+        F.sum(F.col("goals") + F.col("assists")).alias("pts"), F.sum("toi_seconds").alias("toi"))
+    base = (wh.read("mart.episode_controls").join(eps.select("episode_id", "season", "team_id"), "episode_id")
+            .join(season_rate.withColumnRenamed("player_id", "control_player_id"), ["control_player_id", "season"]))
+    base = base.groupingSets([["team_id"], []], "team_id").agg(
+        F.sum("pts").alias("pts"), F.sum("toi").alias("toi"), F.count(F.lit(1)).alias("n_pairs"))
+    base = base.select("team_id", per_60_checked("pts", "toi").alias("control_points_per_60"), "n_pairs")
+    slope = wh.read("mart.recovery_model").filter(F.col("term") == "offset").select(
+        F.col("estimate").alias("model_offset_slope"))
+    curve = wh.read("mart.recovery_curve")
+    bands = wh.read("mart.recovery_bands").select("offset", "lo", "hi")
+    league = curve.filter(F.col("team_id").isNull()).join(bands, "offset", "left")
+    teams = curve.filter(F.col("team_id").isNotNull()).withColumn("lo", F.lit(None).cast("double")) \
+        .withColumn("hi", F.lit(None).cast("double"))
+    both = league.unionByName(teams)
+    both = both.join(base.withColumnRenamed("team_id", "_t"), both["team_id"].eqNullSafe(F.col("_t")), "left").drop("_t")
+    return both.withColumn("model_offset_slope", F.lit(slope.first()[0] if slope.first() else None).cast("double")) \
+        .select("team_id", "offset", "n_games", "points_per_60", "lo", "hi", "control_points_per_60", "n_pairs",
+                "model_offset_slope")
+
+
+def ridge_plus_minus(spark: SparkSession, tables_dir: str, reg_param: float = 0.05) -> DataFrame:
+    """Ridge-adjusted xG plus-minus per skater and league-season, with the top ten flagged."""
+    ctx = StudyInputs(spark, tables_dir)
+    leagues = projection.team_leagues(ctx.table("schedule_docs"), ctx.schedule)
+    shot_ids = shot_reports.clean_key_conform(ctx.loaded_shots, ctx.schedule).join(
+        ctx.loaded_shots.select("source_file", "shot_id", "x_goal"), ["source_file", "shot_id"])
+    return ridge.ridge_plus_minus(ctx.clean_log, ctx.team_schedule, shot_ids, leagues, reg_param)
+
+
+def league_translation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season-to-season points-per-60 factors between leagues."""
+    ctx = StudyInputs(spark, tables_dir)
+    leagues = projection.team_leagues(ctx.table("schedule_docs"), ctx.schedule)
+    return projection.league_translation(projection.player_league_seasons(ctx.clean_log, leagues))
+
+
+def season_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-season points per 60 per skater from past seasons and age."""
+    ctx = StudyInputs(spark, tables_dir)
+    leagues = projection.team_leagues(ctx.table("schedule_docs"), ctx.schedule)
+    seasons = projection.player_league_seasons(ctx.clean_log, leagues)
+    curve = performance.age_curves(performance.performance_metrics(ctx.clean_log, ctx.loaded_shots), ctx.skaters)
+    return projection.season_projection(seasons, ctx.skaters, curve)
+
+
+def _report_links(spark: SparkSession, tables_dir: str):
+    ctx = StudyInputs(spark, tables_dir)
+    pages = ctx.table("injury_pages")
+    snaps = injuries.injury_snapshots(pages)
+    report_eps = injuries.snapshot_episodes(snaps, injuries.capture_dates(pages))
+    ids = triangulation.report_player_ids(snaps, ctx.table("team_rosters"), ctx.schedule)
+    return ctx, report_eps, ids
+
+
+def injury_list_vs_absences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each derived absence episode with the injury-report episode that overlaps it, if any."""
+    ctx, report_eps, ids = _report_links(spark, tables_dir)
+    return triangulation.report_vs_absences(report_eps, ids, ctx.episodes(3))
+
+
+def injury_triangulation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player-season: derived, listed and reported absences and how many sources agree."""
+    ctx, report_eps, ids = _report_links(spark, tables_dir)
+    matches = injuries.label_player_match(ctx.table("missed_game_labels"), ctx.table("team_rosters"))
+    return triangulation.triangulate(ctx.appearances, ctx.episodes(3), matches, report_eps, ids)
