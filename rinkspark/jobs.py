@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkspark import schemas
 from rinkspark.functions.rates import per_60_checked
-from rinkspark.plans import ingest
+from rinkspark.operators.ordering import earliest_and_latest
+from rinkspark.plans import (absences, controls, inference, ingest, injuries, performance, projection, ridge,
+                             schedule_audit, shot_reports, triangulation, xg)
+from rinkspark.plans.context import StudyInputs
 from rinkspark.session import new_run_dir
-from rinkspark.sources import people, read_table, schedule, shots
+from rinkspark.sources import injury_pages, people, read_table, schedule, shots
 from rinkspark.warehouse import Warehouse
 
 
@@ -109,10 +111,6 @@ def rate_per_60(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ shot reports
-from rinkspark.plans import (absences, controls, inference, injuries, performance,  # noqa: E402
-                             schedule_audit, shot_reports, xg)
-from rinkspark.plans.context import StudyInputs  # noqa: E402
-from rinkspark.sources import injury_pages  # noqa: E402
 
 
 def _loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +211,6 @@ def game_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- game logs
 def game_log_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from rinkspark.operators.ordering import earliest_and_latest
     log = people.typed_game_log(_t(spark, tables_dir, "game_logs"))
     both = earliest_and_latest(log, ["player_id", "game_id"], "fetched_at",
                                ["goals", "assists", "shots", "toi_seconds"])
@@ -392,7 +389,6 @@ def label_player_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------- studies without a fixed form
-from rinkspark.plans import projection, ridge, triangulation  # noqa: E402
 
 
 def recovery_study(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 def index_groups(groups: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Dense 0-based index over distinct ``key`` values, computed without
     moving all keys to one task (a distributed zipWithIndex)."""
-    distinct = groups.select(key).distinct()
+    # Sorting first makes the index, and so every replicate, independent of
+    # how the input happens to be partitioned.
+    distinct = groups.select(key).distinct().orderBy(key)
     rdd = distinct.rdd.zipWithIndex().map(lambda t: (t[0][0], int(t[1])))
     spark = groups.sparkSession
     schema = f"{key} {dict(distinct.dtypes)[key]}, group_idx long"

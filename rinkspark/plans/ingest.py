@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,20 +79,22 @@ def load_schedule(wh: Warehouse, docs: DataFrame, clock: Column | None = None) -
     wh.bootstrap(schemas.RAW_TABLES)
     listing_rows, bad = schedule.listings(docs)
     stored = wh.read_or_empty("raw.schedule", schemas.SCHEDULE)
-    obs = Observation("schedule_load")
-    observed = listing_rows.observe(obs, F.count(F.lit(1)).alias("listings"))
-    merged = merge_schedule(stored, observed, clock)
+    # Counts are taken with their own small jobs rather than with
+    # Dataset.observe: an observation registers state on the session that
+    # later closures capturing the session (Spark ML transformers) cannot
+    # serialize.
+    listings_n = listing_rows.count()
+    merged = merge_schedule(stored, listing_rows, clock)
     path = wh.write_version("raw.schedule", merged, sort_within=["game_id"])
-    listings_n = int(obs.get.get("listings", 0))
     # Quarantine: earlier entries plus new ones, each file once.
-    qobs = Observation("schedule_quarantine")
     old_q = wh.read_or_empty("raw.schedule_quarantine", schemas.SCHEDULE_QUARANTINE)
-    new_q = bad.select(*schemas.SCHEDULE_QUARANTINE.names).observe(qobs, F.count(F.lit(1)).alias("n"))
+    new_q = bad.select(*schemas.SCHEDULE_QUARANTINE.names)
+    quarantined_n = new_q.count()
     rest = [c for c in schemas.SCHEDULE_QUARANTINE.names if c != "file_name"]
     q = (old_q.unionByName(new_q).groupBy("file_name").agg(F.min(F.struct(*rest)).alias("_q"))
          .select("file_name", *[F.col(f"_q.{c}").alias(c) for c in rest]))
     wh.write_version("raw.schedule_quarantine", q)
-    return ScheduleLoad(listings_n, int(qobs.get.get("n", 0)), path)
+    return ScheduleLoad(listings_n, quarantined_n, path)
 
 
 def schedule_rows(docs: DataFrame, clock: Column | None = None) -> DataFrame:
@@ -188,12 +190,12 @@ def load_game_logs(wh: Warehouse, game_logs: DataFrame) -> tuple[int, DataFrame]
     old = wh.read_or_empty("raw.game_log", schemas.GAME_LOG)
     pairs = new.select("player_id", "season").distinct()
     kept = old.join(pairs, ["player_id", "season"], "left_anti")
-    obs = Observation("game_log_load")
-    raw = kept.unionByName(new.observe(obs, F.count(F.lit(1)).alias("rows")))
+    rows_n = new.count()
+    raw = kept.unionByName(new)
     wh.write_version("raw.game_log", raw, sort_within=["player_id", "season", "game_id"])
     clean = people.clean_game_log(wh.read("raw.game_log"))
     wh.write_version("clean.game_log", clean, sort_within=["player_id", "game_id"])
-    return int(obs.get.get("rows", 0)), wh.read("clean.game_log")
+    return rows_n, wh.read("clean.game_log")
 
 
 # -------------------------------------------------------------------- labels

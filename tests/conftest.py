@@ -5,13 +5,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-from rinkspark.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", shuffle_partitions=8, app_name="rinkspark-tests")
-    yield s
+    from rinkspark.session import build_session
+    return build_session("local[4]", shuffle_partitions=8, app_name="rinkspark-tests")
 
 
 @pytest.fixture(scope="session")
