@@ -432,7 +432,9 @@ def recovery_study(spark: SparkSession, tables_dir: str, warehouse_dir: str | No
         .withColumn("hi", F.lit(None).cast("double"))
     both = league.unionByName(teams)
     both = both.join(base.withColumnRenamed("team_id", "_t"), both["team_id"].eqNullSafe(F.col("_t")), "left").drop("_t")
-    return both.withColumn("model_offset_slope", F.lit(slope.first()[0] if slope.first() else None).cast("double")) \
+    # One fitted coefficient: a single value read once from the model table.
+    slope_row = slope.first()
+    return both.withColumn("model_offset_slope", F.lit(slope_row[0] if slope_row else None).cast("double")) \
         .select("team_id", "offset", "n_games", "points_per_60", "lo", "hi", "control_points_per_60", "n_pairs",
                 "model_offset_slope")
 

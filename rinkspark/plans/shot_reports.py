@@ -3,7 +3,7 @@ features, duplicates and the clean shot table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkspark.functions.rates import ratio_or_null
@@ -131,34 +131,32 @@ def shot_features(feed: DataFrame) -> DataFrame:
 def team_season_shot_shares(feed: DataFrame) -> DataFrame:
     """Shot, goal and xG totals for and against per league, season and team.
 
-    Each shot is exploded into a 'for' row of its team and an 'against'
-    row of the opponent, so one aggregate gives both sides."""
+    Each shot is exploded once into role rows: a 'for' row of its team, an
+    'against' row of the opponent, and a 'side' row for each of the home and
+    away teams.  One aggregate then gives both sides' totals and the games a
+    team played (distinct games where it is home or away); every team named
+    by a shot gets a row, so the feed is read and shuffled once."""
     rows = feed_in_season(feed).dropDuplicates(["source_file", "shotID"])
     league = F.split_part(F.col("source_file"), F.lit("/"), F.lit(1))
     opp = F.when(F.col("team") == F.col("homeTeamCode"), F.col("awayTeamCode")) \
         .when(F.col("team") == F.col("awayTeamCode"), F.col("homeTeamCode"))
-    base = rows.select(league.alias("league_code"), "season", "game_id", "team", opp.alias("opp"),
-                       "homeTeamCode", "awayTeamCode", "goal", "xGoal")
-    sides = base.select(
-        "league_code", "season", F.inline(F.array(
-            F.struct(F.col("team").alias("t"), F.lit(1).alias("is_for"), F.col("goal"), F.col("xGoal")),
-            F.struct(F.col("opp").alias("t"), F.lit(0).alias("is_for"), F.col("goal"), F.col("xGoal")))))
+
+    def role(team: Column, name: str) -> Column:
+        return F.struct(team.alias("t"), F.lit(name).alias("role"))
+
+    sides = rows.select(
+        league.alias("league_code"), "season", "game_id", "goal", "xGoal",
+        F.inline(F.array(role(F.col("team"), "for"), role(opp, "against"),
+                         role(F.col("homeTeamCode"), "side"), role(F.col("awayTeamCode"), "side"))))
     sides = sides.filter(F.col("t").isNotNull())
-    agg = sides.groupBy("league_code", "season", F.col("t").alias("team")).agg(
-        F.count_if(F.col("is_for") == 1).alias("shots_for"), F.count_if(F.col("is_for") == 0).alias("shots_against"),
-        F.sum(F.when(F.col("is_for") == 1, F.col("goal"))).alias("goals_for"),
-        F.sum(F.when(F.col("is_for") == 0, F.col("goal"))).alias("goals_against"),
-        F.sum(F.when(F.col("is_for") == 1, F.col("xGoal"))).alias("xg_for"),
-        F.sum(F.when(F.col("is_for") == 0, F.col("xGoal"))).alias("xg_against"))
-    codes = base.select("league_code", "season", "game_id", F.inline(F.array(
-        F.struct(F.col("team").alias("team")), F.struct(F.col("homeTeamCode").alias("team")),
-        F.struct(F.col("awayTeamCode").alias("team"))))).filter(F.col("team").isNotNull())
-    home_away = base.select("league_code", "season", "game_id", F.inline(F.array(
-        F.struct(F.col("homeTeamCode").alias("team")), F.struct(F.col("awayTeamCode").alias("team"))))) \
-        .filter(F.col("team").isNotNull())
-    games = home_away.groupBy("league_code", "season", "team").agg(F.count_distinct("game_id").alias("games"))
-    teams = codes.select("league_code", "season", "team").distinct()
-    out = teams.join(agg, ["league_code", "season", "team"], "left").join(games, ["league_code", "season", "team"], "left")
+    is_for, is_against = F.col("role") == "for", F.col("role") == "against"
+    out = sides.groupBy("league_code", "season", F.col("t").alias("team")).agg(
+        F.count_distinct(F.when(F.col("role") == "side", F.col("game_id"))).alias("games"),
+        F.count_if(is_for).alias("shots_for"), F.count_if(is_against).alias("shots_against"),
+        F.sum(F.when(is_for, F.col("goal"))).alias("goals_for"),
+        F.sum(F.when(is_against, F.col("goal"))).alias("goals_against"),
+        F.sum(F.when(is_for, F.col("xGoal"))).alias("xg_for"),
+        F.sum(F.when(is_against, F.col("xGoal"))).alias("xg_against"))
     z = lambda c, t="bigint": F.coalesce(F.col(c), F.lit(0)).cast(t)
     xf, xa = z("xg_for", "double"), z("xg_against", "double")
     sf, sa = z("shots_for"), z("shots_against")
