@@ -23,6 +23,20 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rinkspark.session import new_run_dir
+
+
+def _materialised(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The model columns written once as a Parquet table under the
+    session's shared folder and read back.
+
+    The fits read their input in two or more passes; without this each pass
+    would replay the whole derivation of the rows.  The written table also
+    cuts the lineage, so a lost executor costs a re-read, not a rebuild."""
+    path = new_run_dir(df.sparkSession, "fit-input")
+    df.select(*dict.fromkeys(columns)).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
 
 def _cross_sums(df: DataFrame, xs: list[str], y: str) -> tuple[np.ndarray, np.ndarray, float, int]:
     p = len(xs)
@@ -46,6 +60,7 @@ def ols_cluster_robust(df: DataFrame, xs: list[str], y: str, group: str) -> dict
     Returns ``{"beta", "se", "n", "groups"}``.  The meat is
     sum over groups of (X_g' e_g)(X_g' e_g)', computed by a second pass that
     sums scores per group on Spark and then their outer products."""
+    df = _materialised(df, [group, *xs, y])
     xx, xy, _, n = _cross_sums(df, xs, y)
     beta = np.linalg.solve(xx, xy)
     resid = F.col(y) - sum((F.lit(float(b)) * F.col(x) for b, x in zip(beta, xs)), F.lit(0.0))
@@ -112,6 +127,7 @@ def _reml_parts(lam: float, xx, xy, yy, n_rows, sizes):
 def random_intercept_reml(df: DataFrame, xs: list[str], y: str, group: str) -> dict:
     """REML fit of y = X b + u_group + e.  Returns beta, se, the group
     variance ``tau2`` and residual variance ``sigma2``."""
+    df = _materialised(df, [group, *xs, y])
     xx, xy, yy, n = _cross_sums(df, xs, y)
     sizes = group_size_summaries(df, xs, y, group)
     f = lambda t: -_reml_parts(math.exp(t), xx, xy, yy, n, sizes)[0]
