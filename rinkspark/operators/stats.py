@@ -15,7 +15,8 @@ def log_loss_term(p: Column, y: Column) -> Column:
     return -(y * F.ln(q) + (1 - y) * F.ln(1 - q))
 
 
-def exact_auc(df: DataFrame, group: list[str], score: str, label: str, buckets: int = 100_000) -> DataFrame:
+def exact_auc(df: DataFrame, group: list[str], score: str, label: str, buckets: int = 100_000,
+              bounds: tuple[float, float] | None = None) -> DataFrame:
     """Area under the ROC curve per group: the probability that a random
     positive scores above a random negative, ties counting one half.
 
@@ -23,13 +24,22 @@ def exact_auc(df: DataFrame, group: list[str], score: str, label: str, buckets:
     [min, max] of the group; negatives below a bucket come from a prefix
     sum over bucket totals, negatives below a score inside its bucket from
     a window per (group, bucket).  No task sees more than one bucket's
-    distinct scores.  NULL when a group lacks positives or negatives."""
-    rng = df.groupBy(*group).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / buckets
-    b = F.when(width > 0, F.least(F.floor((F.col(score) - F.col("_lo")) / width), F.lit(buckets - 1))) \
+    distinct scores.  NULL when a group lacks positives or negatives.
+
+    ``bounds`` may give a known score range (such as 0 and 1 for
+    probabilities); the bucket range then needs no pass of its own.  Scores
+    outside it fall into the end buckets, so the result stays exact."""
+    if bounds is None:
+        rng = df.groupBy(*group).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
+        # One row per group: small by construction.
+        df = df.join(F.broadcast(rng), group)
+        lo, hi = F.col("_lo"), F.col("_hi")
+    else:
+        lo, hi = F.lit(float(bounds[0])), F.lit(float(bounds[1]))
+    width = (hi - lo) / buckets
+    b = F.when(width > 0, F.least(F.greatest(F.floor((F.col(score) - lo) / width), F.lit(0)), F.lit(buckets - 1))) \
         .otherwise(F.lit(0)).cast("long")
-    rows = df.join(F.broadcast(rng), group).select(*group, F.col(score).alias("_s"), b.alias("_b"),
-                                                  F.col(label).cast("int").alias("_y"))
+    rows = df.select(*group, F.col(score).alias("_s"), b.alias("_b"), F.col(label).cast("int").alias("_y"))
     per_score = rows.groupBy(*group, "_b", "_s").agg(F.sum("_y").alias("_pos"),
                                                      F.sum(1 - F.col("_y")).alias("_neg"))
     per_bucket = per_score.groupBy(*group, "_b").agg(F.sum("_neg").alias("_bneg"))

@@ -86,7 +86,7 @@ def _score_table(scored: DataFrame, name: str, p: str) -> DataFrame:
     base = scored.withColumn("model", F.lit(name))
     metrics = base.groupBy("model").agg(F.count(F.lit(1)).cast("bigint").alias("n_test"),
                                         F.avg(log_loss_term(F.col(p), F.col("label"))).alias("log_loss"))
-    auc = exact_auc(base, ["model"], p, "label")
+    auc = exact_auc(base, ["model"], p, "label", bounds=(0.0, 1.0))
     return metrics.join(auc, "model")
 
 
@@ -118,7 +118,7 @@ def vendor_xg_evaluation(loaded: DataFrame) -> DataFrame:
     base = rows.groupBy("season").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_shots"), F.avg(y).alias("goal_rate"),
         F.avg(-(y * F.ln(p) + (1 - y) * F.ln(1 - p))).alias("log_loss"))
-    return base.join(exact_auc(rows, ["season"], "x_goal", "goal"), "season").select(
+    return base.join(exact_auc(rows, ["season"], "x_goal", "goal", bounds=(0.0, 1.0)), "season").select(
         "season", "n_shots", "goal_rate", "log_loss", "auc")
 
 

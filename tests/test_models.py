@@ -136,3 +136,20 @@ def test_xg_model_beats_constant_rate(spark, data_root):
     ll = s.agg(F.avg(log_loss_term(F.col("p_goal"), F.col("label")))).first()[0]
     base = xg.baseline_log_loss(shots).first()[0]
     assert auc >= 0.70 and ll < base
+
+
+def test_exact_auc_with_known_bounds_matches_pairwise_count(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for k in ("a", "b"):
+        for _ in range(300):
+            # Scores rounded to force ties; a few fall outside the stated bounds.
+            s = float(np.round(rng.uniform(-0.1, 1.1), 2))
+            rows.append((k, s, int(rng.random() < 0.3 + 0.4 * min(max(s, 0.0), 1.0))))
+    df = spark.createDataFrame(rows, "k string, s double, y int").repartition(4)
+    got = {r.k: r.auc for r in exact_auc(df, ["k"], "s", "y", buckets=7, bounds=(0.0, 1.0)).collect()}
+    for k in ("a", "b"):
+        pos = [s for kk, s, y in rows if kk == k and y == 1]
+        neg = [s for kk, s, y in rows if kk == k and y == 0]
+        want = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+        assert math.isclose(got[k], want, rel_tol=1e-12)
