@@ -11,14 +11,17 @@ league-season's skaters.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-#: Normal-equation solver limit on features per model.
-MAX_FEATURES = 4096
+#: Largest feature count Spark ML's normal-equation solver accepts.  Larger
+#: league-seasons use L-BFGS on the same strictly convex ridge objective.
+NORMAL_SOLVER_MAX_FEATURES = 4096
 
 
 def team_game_design(clean_log: DataFrame, team_sched: DataFrame, shot_team_ids: DataFrame,
@@ -50,17 +53,21 @@ def team_game_design(clean_log: DataFrame, team_sched: DataFrame, shot_team_ids:
 
 
 def ridge_plus_minus(clean_log: DataFrame, team_sched: DataFrame, shot_team_ids: DataFrame, leagues: DataFrame,
-                     reg_param: float = 0.05, top: int = 10) -> DataFrame:
+                     reg_param: float = 0.05, top: int = 10, normal_solver_max_features: int | None = None) -> DataFrame:
     """Per skater and league-season: the ridge coefficient (xG differential
-    per 60 minutes on ice), ice time, rank and a top-ten flag."""
+    per 60 minutes on ice), ice time, rank and a top-ten flag.
+
+    One distributed fit runs per league-season (their number is bounded by
+    leagues times seasons); each fit's rows are that league-season's
+    team-games."""
+    limit = NORMAL_SOLVER_MAX_FEATURES if normal_solver_max_features is None else normal_solver_max_features
     obs, entries, players = team_game_design(clean_log, team_sched, shot_team_ids, leagues)
     sizes = players.groupBy("league_code", "season").agg(F.max("player_idx").alias("m")).collect()
     spark = clean_log.sparkSession
     coefs = []
     for r in sizes:
         n_feat = int(r["m"]) + 1
-        if n_feat > MAX_FEATURES:
-            raise ValueError(f"{r['league_code']} {r['season']}: {n_feat} skaters exceed {MAX_FEATURES}")
+        solver = "normal" if n_feat <= limit else "l-bfgs"
         key = (F.col("league_code") == r["league_code"]) & (F.col("season") == r["season"])
         e = entries.filter(key).groupBy("game_id", "team_id").agg(
             F.map_from_entries(F.collect_list(F.struct("player_idx", "x"))).alias("m"))
@@ -68,8 +75,15 @@ def ridge_plus_minus(clean_log: DataFrame, team_sched: DataFrame, shot_team_ids:
         vec = F.transform(F.sequence(F.lit(0), F.lit(n_feat - 1)),
                           lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)))
         design = o.select(F.col("y").alias("label"), array_to_vector(vec).alias("features"))
-        model = LinearRegression(regParam=reg_param, elasticNetParam=0.0, standardization=False,
-                                 solver="normal", fitIntercept=True).fit(design)
+        reg = reg_param
+        if solver == "l-bfgs":
+            # Spark's L-BFGS path divides the penalty by the label's sample
+            # standard deviation, the normal-equation path by the population
+            # one; rescaling makes both minimise the same objective.
+            n_rows = design.count()
+            reg = reg_param * math.sqrt(n_rows / (n_rows - 1)) if n_rows > 1 else reg_param
+        model = LinearRegression(regParam=reg, elasticNetParam=0.0, standardization=False,
+                                 solver=solver, maxIter=1000, tol=1e-12, fitIntercept=True).fit(design)
         coefs.extend((r["league_code"], int(r["season"]), i, float(b)) for i, b in enumerate(model.coefficients))
     if not coefs:
         return spark.createDataFrame([], "league_code string, season int, player_id bigint, toi_hours double, "

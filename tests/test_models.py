@@ -153,3 +153,19 @@ def test_exact_auc_with_known_bounds_matches_pairwise_count(spark):
         neg = [s for kk, s, y in rows if kk == k and y == 0]
         want = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
         assert math.isclose(got[k], want, rel_tol=1e-12)
+
+
+def test_ridge_iterative_solver_matches_normal_equations(spark, data_root):
+    from rinkspark.plans import projection, ridge, shot_reports
+    from rinkspark.plans.context import StudyInputs
+    ctx = StudyInputs(spark, f"{data_root}/sf0.001")
+    leagues = projection.team_leagues(ctx.table("schedule_docs"), ctx.schedule)
+    shot_ids = shot_reports.clean_key_conform(ctx.loaded_shots, ctx.schedule).join(
+        ctx.loaded_shots.select("source_file", "shot_id", "x_goal"), ["source_file", "shot_id"])
+    args = (ctx.clean_log, ctx.team_schedule, shot_ids, leagues)
+    exact = {(r.league_code, r.season, r.player_id): r.rapm for r in ridge.ridge_plus_minus(*args).collect()}
+    lbfgs = {(r.league_code, r.season, r.player_id): r.rapm
+             for r in ridge.ridge_plus_minus(*args, normal_solver_max_features=0).collect()}
+    assert exact and exact.keys() == lbfgs.keys()
+    scale = max(abs(v) for v in exact.values())
+    assert all(abs(exact[k] - lbfgs[k]) <= 1e-4 * scale for k in exact)
