@@ -66,15 +66,19 @@ def pieces(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all white-space separated words of a run of rows, and the number of words before each row.
-
-    The second array has one more entry than there are rows.  ``lower`` maps A-Z to a-z first.
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False, between: np.ndarray = SPACES,
+                first_bytes: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a run of rows, and the number of words before each row.
+
+    The second array has one more entry than there are rows.  ``lower`` maps
+    A-Z to a-z first.  ``between`` is the table of bytes that part words, by
+    default white space.  With ``first_bytes`` (up to 8), only so many bytes
+    of each word are hashed.
     """
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = ~SPACES[data]
+    inside[:-1] = ~between[data]
     begins = inside[:-1].copy()
     begins[1:] &= ~inside[:-2]
     edges = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -83,6 +87,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> t
     stops = inside[:-1] & ~inside[1:]
     stops[edges[1:] - 1] = inside[edges[1:] - 1]
     lengths = np.flatnonzero(stops) + 1 - starts
+    if first_bytes:
+        lengths = np.minimum(lengths, first_bytes)
     padded = np.zeros(len(data) + 8, dtype=np.uint8)
     padded[:len(data)] = data
     eight = np.ndarray((len(data) + 1,), dtype="<u8", buffer=padded, strides=(1,))
