@@ -1,15 +1,19 @@
 """Exact similarity join of documents by the Jaccard similarity of their word shingles.
 
-A set's shingle hashes, in rising order, are cut at fixed positions into
-blocks.  Two similar sets differ in fewer shingles than there are blocks, so
-at least one block is equal in both.  An index keeps one list of sets per
-block content, and every list whose sets are all equal is skipped.
-
-Within a list, answers are derived from those of one set, the list's pivot:
-all sets are compared with the pivot, and those linked to it need no
-comparison with each other, as they belong together already.  Only sets of a
-list that are still apart are compared pair by pair.  So a group of n near
-copies costs about n comparisons, and still no link between groups is lost.
+Families first: a set's shingle hashes, in rising order, are cut at fixed
+positions into blocks.  Two similar sets differ in fewer shingles than there
+are blocks, so a known number of blocks is equal in both.  If that number is c,
+each set can skip its c - 1 most frequent blocks, such as those of passages that
+many texts quote, and the two still meet in a rarer one.  Sets that share such a
+block, directly or through others, form a family; links exist only within families.
+
+A family is joined over an index with one list of sets per shingle.  Lists
+are in order of set size, so a search jumps over all positions with sets too
+small or too large.  Once a set's overlaps are known, those of a very similar
+set are bounded by them: whatever the second set shares with a third is at most
+what the first shares with it, plus the shingles only the second has.  So most
+sets of a group of near copies need no search of their own.  Large families
+are dealt in parts, and every two parts meet in one task of bounded size.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +30,10 @@ from rinkspark.llm.store import sized, written
 from rinkspark.llm.text import mix, shingle_sets
 from rinkspark.session import ship_package
 
-#: Rounds of comparisons with pivots before the sets still apart are compared in pairs.
-PIVOT_ROUNDS = 3
+#: Sets per part of a family; a task joins two parts.
+PART_SETS = 1000
+
+KEYS_TYPE = pa.list_(pa.struct([("shares", pa.int64()), ("keys", pa.list_(pa.int64()))]))
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,8 +43,8 @@ def set_id(shingles: np.ndarray) -> int:
     return int((mix(shingles + _ODD).sum(dtype=np.uint64) + np.uint64(len(shingles))).astype(np.int64))
 
 
-def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of a set: the contents of its blocks.
+def block_keys(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """Groups of index keys of a set: the contents of its blocks, with the number of keys that it shares.
 
     Sets of sizes from half a power of two up to that power have the same
     number of blocks.  A set that may be similar to a larger one beyond its
@@ -49,20 +56,21 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     size, power = len(shingles), 1 << len(shingles).bit_length()
     differ = (100 - percent) * size // percent
     if not differ:
-        return shingles[:0]
-    keys = []
+        return []
+    groups = []
     for power in (power, 2 * power) if 100 * size >= percent * power else (power,):
-        blocks = (100 - percent) * power // percent + 1 + power // 64
+        blocks = (100 - percent) * power // percent * 4 // 3 + 1
         block = (shingles >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(block, prepend=np.uint64(blocks)))
-        keys.append(mix(np.add.reduceat(mix(shingles ^ _ODD), starts) + np.uint64(power)))
+        groups.append((max(1, len(starts) - differ),
+                       mix(np.add.reduceat(mix(shingles ^ _ODD), starts) + np.uint64(power))))
         if len(starts) - differ < 1:
-            keys.append(mix(shingles[:size - (percent * size + 99) // 100 + 1] + np.uint64(3)))
-    return np.unique(np.concatenate(keys))
+            groups.append((1, mix(shingles[:size - (percent * size + 99) // 100 + 1] + np.uint64(3))))
+    return groups
 
 
 def index_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, set_id and its index keys."""
+    """Per document: doc_id, n_shingles, set_id and its groups of index keys."""
     ship_package(docs.sparkSession)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,13 +79,14 @@ def index_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for shingles in shingle_sets(batch.column(1), width):
                 sizes.append(len(shingles))
                 ids.append(set_id(shingles))
-                keys.append(block_keys(shingles, percent).view(np.int64))
+                keys.append([{"shares": shares, "keys": group.view(np.int64)}
+                             for shares, group in block_keys(shingles, percent)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_id", "keys"])
+                 pa.array(keys, KEYS_TYPE)], names=["doc_id", "n_shingles", "set_id", "groups"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        index, "doc_id long, n_shingles long, set_id long, keys array<long>")
+        index, "doc_id long, n_shingles long, set_id long, groups array<struct<shares:long,keys:array<long>>>")
 
 
 def wanted_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -94,24 +103,80 @@ def wanted_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return texts.select("text").mapInArrow(build, "set_id long, shingles binary").dropDuplicates(["set_id"])
 
 
-def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar."""
+def ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """All integers of the ranges from each start to its stop, one range after the other."""
+    lengths = np.maximum(stops - starts, 0)
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = []
-            for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = (np.frombuffer(side.as_buffer(), np.uint64) for side in (a, b))
-                shared = 0
-                if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
-                    shared = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
-                similar.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(
-                pa.array(similar, pa.bool_()))
 
-    return (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("a_set")), "a")
-            .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("b_set")), "b")
-            .select("a", "b", "a_set", "b_set").mapInArrow(check, "a long, b long"))
+def join_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between sets (sorted distinct hashes) that connect all similar ones, by their places in ``sets``.
+
+    Sets that are connected already are not linked again.
+    """
+    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+    sizes = np.array([len(sets[i]) for i in order])
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    tokens = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)[1]
+    # A list entry is token * len(sets) + set, so entries are in order of token and then of set size.
+    entries = np.sort(tokens * len(sets) + np.repeat(np.arange(len(sets)), sizes))
+    group = np.arange(len(sets))
+    links = []
+
+    def overlaps(one: int) -> tuple[np.ndarray, int, int]:
+        low = np.searchsorted(sizes, -(-percent * sizes[one] // 100))
+        high = np.searchsorted(sizes, 100 * sizes[one] // percent, side="right")
+        base = tokens[bounds[one]:bounds[one + 1]] * len(sets)
+        hits = entries[ranges(np.searchsorted(entries, base + low), np.searchsorted(entries, base + high))]
+        return np.bincount(hits % len(sets), minlength=len(sets)), low, high
+
+    def similar(one: int, shared: np.ndarray) -> np.ndarray:
+        return 100 * shared >= percent * (sizes[one] + sizes - shared)
+
+    def search(one: int) -> tuple[np.ndarray, np.ndarray, int, int]:
+        shared, low, high = overlaps(one)
+        near = np.flatnonzero(similar(one, shared))
+        for other in near[np.unique(group[near], return_index=True)[1]]:
+            if group[other] != group[one]:
+                links.append((order[one], order[other]))
+                group[group == group[other]] = group[one]
+        return near, shared, low, high
+
+    done = np.zeros(len(sets), dtype=bool)
+    for first in range(len(sets)):
+        if done[first]:
+            continue
+        done[first] = True
+        near, shared, low, high = search(first)
+        for other in near[~done[near]]:
+            # Sets outside the searched sizes may share all of their shingles.
+            most = np.minimum(shared + sizes[other] - shared[other], np.minimum(sizes, sizes[other]))
+            most[:low], most[high:] = np.minimum(sizes[:low], sizes[other]), np.minimum(sizes[high:], sizes[other])
+            if (similar(other, most) & (group != group[other])).any():
+                search(other)
+            done[other] = True
+    return links
+
+
+def family_links(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets of each family.
+
+    ``families`` has set_id and family; ``sets`` has set_id and shingles.
+    """
+    parts = families.groupBy("family").agg(F.ceil(F.count("*") / PART_SETS).alias("parts"))
+    part = F.pmod(F.xxhash64("set_id"), "parts")
+    meetings = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
+                           lambda other: F.struct(F.least("part", other).alias("low"), F.greatest("part", other).alias("high")))
+    dealt = (sets.join(families.join(parts, "family").withColumn("part", part), "set_id")
+             .select("family", "set_id", "shingles", F.explode(meetings).alias("meeting")))
+
+    def join(table: pa.Table) -> pa.Table:
+        ids = table["set_id"].to_pylist()
+        links = join_sets([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], percent)
+        return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()),
+                         "b": pa.array([ids[b] for _, b in links], pa.int64())})
+
+    return dealt.groupBy("family", "meeting").applyInArrow(join, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -122,88 +187,98 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = written(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
                     .where("node <> component").distinct(), "links")
+    state = None
     while True:
         both = edges.unionByName(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
         lowest = both.groupBy("node").agg(F.least(F.min("component"), F.col("node")).alias("low"))
-        large = written(both.where("component > node").join(lowest, "node")
-                        .select(F.col("component").alias("node"), F.col("low").alias("component")).distinct(), "links")
+        large = (both.where("component > node").join(lowest, "node")
+                 .select(F.col("component").alias("node"), F.col("low").alias("component")).distinct())
         lowest = large.groupBy("node").agg(F.min("component").alias("low"))
         small = large.join(lowest, "node").select(
             F.explode(F.array(F.struct("node", F.col("low").alias("component")),
                               F.struct(F.col("component").alias("node"), F.col("low").alias("component")))).alias("e"))
-        following = written(small.select("e.*").where("node <> component").distinct(), "links")
-        state = [F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))]
-        if edges.agg(*state).first() == following.agg(*state).first():
-            return following
-        edges = following
+        edges = written(small.select("e.*").where("node <> component").distinct(), "links")
+        before, state = state, edges.agg(
+            F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges
 
 
 def similarity_links(docs: DataFrame, indexed: DataFrame, width: int, percent: int) -> DataFrame:
     """Components (node, component) of the similarity graph over distinct sets, by set id."""
-    lists = indexed.select("set_id", F.explode("keys").alias("key"))
-    shared = (lists.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-              .where("low < high").select("key"))
-    members = written(lists.join(sized(written(shared, "shared-blocks")), "key").distinct(), "block-lists")
-    wanted = members.select("set_id").distinct().join(
-        indexed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id")
-    sets = written(wanted_sets(docs, written(wanted, "compared-ids"), width), "compared-sets")
-
-    compared = links = groups = None
-    for round_ in range(PIVOT_ROUNDS + 1):
-        if groups is not None:
-            # Lists whose sets all belong together have nothing left to tell.
-            placed = members.join(groups, members["set_id"] == groups["node"], "left").select(
-                "key", "set_id", F.coalesce("component", "set_id").alias("component"))
-            apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-                "low < high").select("key")
-            placed = written(placed.join(apart, "key"), "block-lists")
-        else:
-            placed = members.withColumn("component", F.col("set_id"))
-        if round_ < PIVOT_ROUNDS:
-            order = F.xxhash64(F.lit(round_), "set_id")
-            pivots = placed.groupBy("key").agg(F.min_by(F.struct("set_id", "component"), order).alias("pivot"))
-            pairs = placed.join(pivots, "key").where("component <> pivot.component").select(
-                F.least("set_id", "pivot.set_id").alias("a"), F.greatest("set_id", "pivot.set_id").alias("b"))
-        else:
-            other = placed.select("key", F.col("set_id").alias("b"), F.col("component").alias("b_component"))
-            pairs = placed.join(other, "key").where("set_id < b and component <> b_component").select(
-                F.col("set_id").alias("a"), "b")
-        pairs = pairs.distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = written(pairs, "pairs")
-        if pairs.isEmpty() and round_ == PIVOT_ROUNDS:
-            break
-        found = written(compare(pairs, sets, percent), "similar-pairs")
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
-    return groups
+    lists = indexed.select("set_id", F.posexplode("groups").alias("group", "g")).select(
+        "set_id", "group", "g.shares", F.explode("g.keys").alias("key"))
+    shared = (lists.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("rows"))
+              .where("low < high").select("key", "rows"))
+    by_set = (lists.join(sized(written(shared, "shared-blocks")), "key").groupBy("set_id", "group", "shares")
+              .agg(F.sort_array(F.collect_set(F.struct("rows", "key")), asc=False).alias("keys")))
+    rare = written(by_set.where("size(keys) >= shares").select(
+        "set_id", F.explode(F.expr("slice(keys, int(shares), size(keys))")).alias("k")).select("set_id", "k.key"), "rare-blocks")
+    near = rare.join(rare.groupBy("key").agg(F.min("set_id").alias("b")), "key").select(F.col("set_id").alias("a"), "b")
+    families = components(near)
+    families = written(families.select(F.col("node").alias("set_id"), F.col("component").alias("family")).unionByName(
+        families.select(F.col("component").alias("set_id"), F.col("component").alias("family")).distinct()), "families")
+    wanted = written(families.join(indexed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "set_id"), "wanted")
+    return components(family_links(families, wanted_sets(docs, wanted, width), percent))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Per document: doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
+    """Per document: doc_id, n_shingles, component_id (the smallest doc_id reachable by links), set_id and group_id.
 
     Two documents are linked if their sets of lower-cased ``width``-word
     shingles have a Jaccard similarity of at least ``percent`` percent.  A
     shorter text has its whole word sequence as its one shingle.  A null text
     or one without words has no shingles and no links; its component is its
     own id.  Repeated rows are documents of their own with equal texts.
+    Linked documents share ``group_id``, also where ids repeat or are null.
     """
     indexed = written(index_sets(docs, width, percent), "shingle-index")
     filled = indexed.where("n_shingles > 0")
     groups = similarity_links(docs, filled, width, percent)
+    roots = groups.select(F.col("component").alias("node"), "component").distinct()
     classes = filled.groupBy("set_id").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("copies"))
-    placed = classes.join(groups, classes["set_id"] == groups["node"], "left").select(
-        "set_id", "lowest", "copies", F.coalesce("component", "set_id").alias("component"))
-    lowest = placed.groupBy("component").agg(F.min("lowest").alias("component_id"), F.sum("copies").alias("together"))
-    linked = written(placed.join(lowest.where("together > 1"), "component").select("set_id", "component_id"), "groups")
-    return indexed.drop("keys").join(sized(linked), "set_id", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))
-        .alias("component_id"))
+    placed = classes.join(groups.unionByName(roots), F.col("set_id") == F.col("node"), "left").select(
+        "set_id", "lowest", "copies", F.coalesce("component", "set_id").alias("group_id"))
+    lowest = placed.groupBy("group_id").agg(F.min("lowest").alias("component_id"), F.sum("copies").alias("together"))
+    linked = written(placed.join(lowest.where("together > 1"), "group_id")
+                     .select("set_id", "group_id", "component_id"), "groups")
+    return indexed.drop("groups").join(sized(linked), "set_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        "set_id", F.coalesce("group_id", "set_id").alias("group_id"))
+
+
+def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The documents with one row of each group of linked ones, the one with the smallest id.
+
+    All columns stay.  Texts without words are linked with nothing and stay.
+    Rows that share an id are told apart by their texts.
+    """
+    grouped = written(similar_groups(docs, width, percent), "grouped")
+    filled = grouped.where("n_shingles > 0")
+    first = filled.groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "set_id")).alias("first"))
+    first = written(first.select("first.doc_id", "first.set_id"), "first-of-groups")
+    repeated = written(grouped.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id"),
+                       "repeated-ids")
+    kept_ids = first.select("doc_id").unionByName(grouped.where("n_shingles = 0").select("doc_id")).distinct()
+    dropped = written(filled.select("doc_id").distinct().exceptAll(kept_ids.intersect(filled.select("doc_id")))
+                      .unionByName(repeated).distinct(), "dropped-ids")
+    same_id = lambda other: docs["doc_id"].eqNullSafe(other["doc_id"])
+    single = docs.join(sized(dropped), same_id(dropped), "left_anti")
+
+    @F.pandas_udf("long")
+    def id_of_set(texts: pd.Series) -> pd.Series:
+        sets = shingle_sets(pa.array(texts, pa.large_string()), width)
+        return pd.Series([set_id(s) if len(s) else None for s in sets], dtype="Int64")
+
+    several = docs.join(sized(repeated), same_id(repeated), "left_semi").select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), id_of_set("text").alias("row_set"))
+    chosen = (several.where("row_set is not null")
+              .join(first, F.col("row.doc_id").eqNullSafe(first["doc_id"]) & (F.col("row_set") == first["set_id"]), "left_semi")
+              .groupBy("row.doc_id", "row_set").agg(F.first("row").alias("row")))
+    return single.unionByName(several.where("row_set is null").select("row.*")).unionByName(chosen.select("row.*"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents whose sets of four-word shingles are similar to at least 85 percent."""
-    return similar_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), width=4, percent=85)
+    return similar_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), width=4, percent=85).select(
+        "doc_id", "n_shingles", "component_id")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -51,9 +52,7 @@ class Permuter:
 
     def permute(self, value: int, size: int, kind: str) -> int:
         """Permute 0 .. size - 1 by a Feistel network over two halves, repeated until it lands below ``size``."""
-        half = 1
-        while half * half < size:
-            half += 1
+        half = math.isqrt(size - 1) + 1
         while True:
             left, right = divmod(value, half)
             for round_ in range(ROUNDS):
@@ -198,7 +197,7 @@ def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     others = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("rest"), "text")
     from pyspark.sql.types import IntegerType, MapType, StringType, StructType
-    schema = StructType(rows.schema.fields).add("replaced", MapType(StringType(), IntegerType()))
+    schema = StructType(list(rows.schema.fields)).add("replaced", MapType(StringType(), IntegerType()))
     swapped = rows.mapInArrow(swap, schema)
     return swapped.select(
         F.struct(*[F.col("text") if c == "text" else F.col(f"rest.`{c}`").alias(c) for c in docs.columns]).alias("row"),

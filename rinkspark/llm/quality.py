@@ -34,8 +34,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 STEPS = 200
 
 SIGNALS = {
-    "symbol_share": F.least(F.col("n_symbols") / F.greatest("word_chars", F.lit(1)), F.lit(1.0)),
-    "repeat_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
+    "symbol_share": "least(n_symbols / greatest(word_chars, 1), 1D)",
+    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
 }
 
 
@@ -120,7 +120,7 @@ def fit_cutoffs(good: DataFrame, rate: float = 0.01, error: float = 0.05) -> dic
     good documents to all rules together.  The driver sees one small histogram
     per stratum and signal.
     """
-    bins = F.array(*[F.struct(F.lit(name).alias("signal"), F.ceil(signal * STEPS).alias("bin"))
+    bins = F.array(*[F.struct(F.lit(name).alias("signal"), F.ceil(F.expr(signal) * STEPS).alias("bin"))
                      for name, signal in SIGNALS.items()])
     histogram: dict = defaultdict(lambda: [0] * (STEPS + 1))
     for row in (good.select("stratum", F.inline(bins)).groupBy("stratum", "signal", "bin")
@@ -140,7 +140,7 @@ def judge(counted: DataFrame, cutoffs: dict[str, dict[str, float]]) -> DataFrame
     limits = spark.createDataFrame(rows, "stratum string, " + ", ".join(f"{name}_cutoff double" for name in SIGNALS))
     passes = F.lit(True)
     for name, signal in SIGNALS.items():
-        passes = passes & (signal <= F.coalesce(f"{name}_cutoff", F.lit(1.0)))
+        passes = passes & (F.expr(signal) <= F.coalesce(f"{name}_cutoff", F.lit(1.0)))
     return (counted.join(F.broadcast(limits), "stratum", "left").withColumn("base_failed", failed_base())
             .withColumn("kept", ~F.col("base_failed") & passes))
 

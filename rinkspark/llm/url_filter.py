@@ -145,7 +145,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = RULES,
 
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row"),
                         host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
-    schema = StructType(rows.schema.fields).add("rule", StringType()).add("blocked", BooleanType())
+    schema = StructType(list(rows.schema.fields)).add("rule", StringType()).add("blocked", BooleanType())
     judged = rows.mapInArrow(match, schema)
     verdict = F.when(F.col("blocked"), "block").when(~F.col("blocked"), "allow").otherwise(default)
     return judged.select("row", "host", "path", "rule", verdict.alias("verdict"))
