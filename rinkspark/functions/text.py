@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,13 +17,14 @@ def normalise_code(c: Column | str) -> Column:
     return F.upper(F.trim(col))
 
 
-def _accent_table(first: int = 0x00C0, last: int = 0x024F) -> tuple[str, str]:
+@cache
+def _accent_table() -> tuple[str, str]:
     """Latin letters with diacritics and their base letters, derived by a
     rule: a character maps to the first character of its compatibility
     decomposition when that decomposition is a plain ASCII letter followed
     by combining marks only."""
     src, dst = [], []
-    for cp in range(first, last + 1):
+    for cp in range(0x80, sys.maxunicode + 1):
         ch = chr(cp)
         parts = unicodedata.normalize("NFKD", ch)
         if len(parts) > 1 and parts[0].isascii() and parts[0].isalpha() \
@@ -31,9 +34,6 @@ def _accent_table(first: int = 0x00C0, last: int = 0x024F) -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-_ACCENTED, _BASE = _accent_table()
-
-
 def normalise_name(c: Column | str) -> Column:
     """Person names compared without case, accents or extra spacing.
 
@@ -41,8 +41,8 @@ def normalise_name(c: Column | str) -> Column:
     base letter, separate combining marks are removed, then the text is
     lower-cased, trimmed and inner white space collapsed to one space."""
     col = F.col(c) if isinstance(c, str) else c
-    base = F.regexp_replace(F.translate(col, _ACCENTED, _BASE), r"\p{M}+", "")
-    return F.trim(F.regexp_replace(F.lower(base), r"\s+", " "))
+    base = F.regexp_replace(F.translate(col, *_accent_table()), r"\p{M}+", "")
+    return F.trim(F.regexp_replace(F.lower(base), r"[\s\p{Z}]+", " "))
 
 
 _CAMEL = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")

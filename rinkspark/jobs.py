@@ -443,8 +443,7 @@ def ridge_plus_minus(spark: SparkSession, tables_dir: str, reg_param: float = 0.
     """Ridge-adjusted xG plus-minus per skater and league-season, with the top ten flagged."""
     ctx = StudyInputs(spark, tables_dir)
     leagues = projection.team_leagues(ctx.table("schedule_docs"), ctx.schedule)
-    shot_ids = shot_reports.clean_key_conform(ctx.loaded_shots, ctx.schedule).join(
-        ctx.loaded_shots.select("source_file", "shot_id", "x_goal"), ["source_file", "shot_id"])
+    shot_ids = shot_reports.clean_key_conform(ctx.loaded_shots, ctx.schedule, "x_goal")
     return ridge.ridge_plus_minus(ctx.clean_log, ctx.team_schedule, shot_ids, leagues, reg_param)
 
 
@@ -460,7 +459,8 @@ def season_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = StudyInputs(spark, tables_dir)
     leagues = projection.team_leagues(ctx.table("schedule_docs"), ctx.schedule)
     seasons = projection.player_league_seasons(ctx.clean_log, leagues)
-    curve = performance.age_curves(performance.performance_metrics(ctx.clean_log, ctx.loaded_shots), ctx.skaters)
+    curve = performance.age_curves(performance.performance_metrics(ctx.clean_log, ctx.loaded_shots), ctx.skaters,
+                                   first=None)
     return projection.season_projection(seasons, ctx.skaters, curve)
 
 

@@ -187,17 +187,19 @@ def season_scoring_rollup(clean_log: DataFrame, rosters: DataFrame) -> DataFrame
         (F.col("goals") + F.col("assists")).cast("bigint").alias("points"), F.col("toi_total").cast("bigint"))
 
 
-def age_curves(metrics: DataFrame, skaters: DataFrame, first: int = 2023, second: int = 2024) -> DataFrame:
-    """Weighted mean change in points per 60 between two seasons by age."""
+def age_curves(metrics: DataFrame, skaters: DataFrame, first: int | None = 2023) -> DataFrame:
+    """Weighted mean change in points per 60 from one season to the next, by age in the earlier one.
+
+    ``first`` is the earlier season; None takes all pairs of consecutive seasons."""
     m = metrics.filter(F.col("points_per_60").isNotNull())
-    a = m.filter(F.col("season") == first).select("player_id", F.col("points_per_60").alias("r1"),
+    a = (m if first is None else m.filter(F.col("season") == first)).select("player_id", "season", F.col("points_per_60").alias("r1"),
                                                   F.col("toi_total").alias("t1"))
-    b = m.filter(F.col("season") == second).select("player_id", F.col("points_per_60").alias("r2"),
+    b = m.select("player_id", (F.col("season") - 1).alias("season"), F.col("points_per_60").alias("r2"),
                                                    F.col("toi_total").alias("t2"))
     births = skaters.filter(F.col("birth_date").isNotNull()).groupBy("player_id").agg(
         F.min("birth_date").alias("birth_date"))
-    both = a.join(b, "player_id").join(births, "player_id").select(
-        age_on_oct1("birth_date", F.lit(first)).alias("age"),
+    both = a.join(b, ["player_id", "season"]).join(births, "player_id").select(
+        age_on_oct1("birth_date", F.col("season")).alias("age"),
         (F.col("r2") - F.col("r1")).alias("d"), F.least("t1", "t2").cast("double").alias("w"))
     agg = both.groupBy("age").agg(F.count(F.lit(1)).alias("n_players"), F.sum(F.col("d") * F.col("w")).alias("dw"),
                                   F.sum("w").alias("w"))

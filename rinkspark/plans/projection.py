@@ -59,12 +59,11 @@ def league_translation(seasons: DataFrame) -> DataFrame:
 
 def season_projection(seasons: DataFrame, skaters: DataFrame, age_curve: DataFrame) -> DataFrame:
     """Next-season points per 60 for every player of the latest season:
-    the latest two seasons' points and ice time (weights 5 and 4) plus
-    PRIOR_TOI_SECONDS at the league's mean rate, then the age curve's
-    change at the player's age next season."""
+    all seasons' points and ice time, each season weighing four fifths of the
+    one after it, plus PRIOR_TOI_SECONDS at the league's mean rate, then the
+    age curve's change from the player's age in the latest season."""
     latest = seasons.agg(F.max("season")).scalar()
-    s = seasons.filter(F.col("season") >= latest - 1).withColumn(
-        "w", F.when(F.col("season") == latest, F.lit(5.0)).otherwise(F.lit(4.0)))
+    s = seasons.withColumn("w", 5 * F.pow(F.lit(0.8), latest - F.col("season")))
     league_mean = seasons.filter(F.col("season") == latest).groupBy("league_code").agg(
         ratio_or_null(F.sum("points"), F.sum("toi")).alias("league_rate"))
     cur = seasons.filter(F.col("season") == latest).select("player_id", "league_code", "season")
@@ -72,7 +71,7 @@ def season_projection(seasons: DataFrame, skaters: DataFrame, age_curve: DataFra
                                       F.sum(F.col("w") * F.col("toi")).alias("wt"))
     births = skaters.filter(F.col("birth_date").isNotNull()).groupBy("player_id").agg(F.min("birth_date").alias("b"))
     j = cur.join(hist, "player_id").join(league_mean, "league_code", "left").join(births, "player_id", "left")
-    j = j.withColumn("age", age_on_oct1("b", F.col("season") + 1))
+    j = j.withColumn("age", age_on_oct1("b", F.col("season")))
     j = j.join(age_curve.select("age", F.col("mean_delta").alias("age_delta")), "age", "left")
     base = ratio_or_null(F.col("wp") + F.coalesce("league_rate", F.lit(0.0)) * PRIOR_TOI_SECONDS,
                          F.col("wt") + PRIOR_TOI_SECONDS) * 3600

@@ -166,12 +166,12 @@ def team_season_shot_shares(feed: DataFrame) -> DataFrame:
         xa.alias("xg_against"), ratio_or_null(xf, xf + xa).alias("xg_share"), ratio_or_null(sf, sf + sa).alias("shot_share"))
 
 
-def clean_key_conform(loaded: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Each loaded shot with its game's date, type and numeric team id."""
+def clean_key_conform(loaded: DataFrame, schedule: DataFrame, *extra: str) -> DataFrame:
+    """Each loaded shot with its game's date, type and numeric team id, and the shot's ``extra`` columns."""
     games = schedule.select("game_id", start_year("season").alias("season"), "game_date", "game_type",
                             "home_team_id", "home_abbrev", "away_team_id", "away_abbrev")
     j = loaded.join(games, ["game_id", "season"], "left")
     team_id = (F.when(F.col("team") == F.col("home_abbrev"), F.col("home_team_id"))
                .when(F.col("team") == F.col("away_abbrev"), F.col("away_team_id")))
     return j.select("shot_id", "season", "game_id", "team", "source_file", "game_date", "game_type",
-                    team_id.cast("int").alias("team_id"))
+                    team_id.cast("int").alias("team_id"), *extra)

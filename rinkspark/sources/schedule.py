@@ -8,7 +8,6 @@ and file name they define the arrival order that the upsert needs.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,15 +110,3 @@ def season_weeks(seasons: DataFrame, season_col: str = "season") -> DataFrame:
 def season_weeks_for(spark: SparkSession, years: list[int]) -> DataFrame:
     """:func:`season_weeks` for a short list of start years given by the caller."""
     return season_weeks(spark.createDataFrame([(int(y),) for y in years], "season int"))
-
-
-def python_week_dates(season_start_year: int) -> list[str]:
-    """Plain-Python version of the calendar, for callers outside Spark."""
-    d = dt.date(season_start_year, *CALENDAR_START)
-    d += dt.timedelta(days=(7 - d.weekday()) % 7)
-    end = dt.date(season_start_year + 1, *CALENDAR_END)
-    out = []
-    while d <= end:
-        out.append(d.isoformat())
-        d += dt.timedelta(days=7)
-    return out

@@ -21,7 +21,12 @@ def file_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the Parquet files of a folder that match ``file_glob`` as a
     stream, with the schema stored in them.  Files landing later in the
-    folder are picked up by later micro-batches."""
+    folder are picked up by later micro-batches.  If ``file_glob`` names a
+    table that is itself a folder of files, that folder is read."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{file_glob}")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if "*" not in file_glob and files.getFileStatus(path).isDirectory():
+        folder, file_glob = f"{folder}/{file_glob}", "*.parquet"
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

@@ -52,7 +52,7 @@ def test_negative_exposure_fails(spark):
 def test_calendar(spark, year, n, first, last):
     rows = [r.week_text for r in schedule.season_weeks_for(spark, [year]).orderBy("week_start").collect()]
     assert (len(rows), rows[0], rows[-1]) == (n, first, last)
-    assert rows == schedule.python_week_dates(year)
+    assert {dt.date.fromisoformat(b) - dt.date.fromisoformat(a) for a, b in zip(rows, rows[1:])} == {dt.timedelta(days=7)}
 
 
 # ------------------------------------------------------------ flattening

@@ -160,8 +160,7 @@ def test_ridge_iterative_solver_matches_normal_equations(spark, data_root):
     from rinkspark.plans.context import StudyInputs
     ctx = StudyInputs(spark, f"{data_root}/sf0.001")
     leagues = projection.team_leagues(ctx.table("schedule_docs"), ctx.schedule)
-    shot_ids = shot_reports.clean_key_conform(ctx.loaded_shots, ctx.schedule).join(
-        ctx.loaded_shots.select("source_file", "shot_id", "x_goal"), ["source_file", "shot_id"])
+    shot_ids = shot_reports.clean_key_conform(ctx.loaded_shots, ctx.schedule, "x_goal")
     args = (ctx.clean_log, ctx.team_schedule, shot_ids, leagues)
     exact = {(r.league_code, r.season, r.player_id): r.rapm for r in ridge.ridge_plus_minus(*args).collect()}
     lbfgs = {(r.league_code, r.season, r.player_id): r.rapm
