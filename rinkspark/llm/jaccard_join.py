@@ -31,7 +31,7 @@ from rinkspark.llm.text import mix, shingle_sets
 from rinkspark.session import ship_package
 
 #: Sets per part of a family; a task joins two parts.
-PART_SETS = 1000
+PART_SETS = 250
 
 KEYS_TYPE = pa.list_(pa.struct([("shares", pa.int64()), ("keys", pa.list_(pa.int64()))]))
 
