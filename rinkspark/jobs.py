@@ -17,7 +17,7 @@ from rinkspark.plans import (absences, controls, inference, ingest, injuries, pe
                              schedule_audit, shot_reports, triangulation, xg)
 from rinkspark.plans.context import StudyInputs
 from rinkspark.session import new_run_dir
-from rinkspark.sources import injury_pages, people, read_table, schedule, shots
+from rinkspark.sources import people, read_table, schedule, shots
 from rinkspark.warehouse import Warehouse
 
 
@@ -62,9 +62,14 @@ def load_counts(spark: SparkSession, tables_dir: str, warehouse_dir: str | None
 
 
 def shot_leaderboard_report(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Mean shots per team-game in the latest season, from the stored mart."""
-    wh = _wh(spark, warehouse_dir)
-    ingest.refresh_warehouse(wh, _t(spark, tables_dir, "schedule_docs"), _t(spark, tables_dir, "shot_rows"))
+    """Mean shots per team-game in the latest season, from the stored mart.
+
+    The mart of ``warehouse_dir`` is only read, and without one there are no
+    rows.  If no warehouse is named, the mart is first built from the landed shots."""
+    wh = Warehouse(spark, warehouse_dir or new_run_dir(spark, "warehouse"))
+    if warehouse_dir is None:
+        ingest.load_shots(wh, _t(spark, tables_dir, "shot_rows"))
+        ingest.build_mart(wh)
     return ingest.leaderboard_report(wh)
 
 
@@ -262,7 +267,7 @@ def roster_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def player_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return StudyInputs(spark, tables_dir).appearances
+    return StudyInputs(spark, tables_dir).appearance_rows
 
 
 def absence_study(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
@@ -319,7 +324,7 @@ def player_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_rates(spark: SparkSession, tables_dir: str, window: int = 10) -> DataFrame:
-    return performance.rolling_rates(StudyInputs(spark, tables_dir).appearances, window)
+    return performance.rolling_rates(StudyInputs(spark, tables_dir).appearance_rows, window)
 
 
 def pre_post_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,11 +367,7 @@ def cluster_robust_ols(spark: SparkSession, tables_dir: str) -> DataFrame:
 def injury_snapshots(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert snapshot rows of all pages and write the layout report."""
     wh = _wh(spark, warehouse_dir)
-    pages = _t(spark, tables_dir, "injury_pages")
-    stored = wh.read("raw.injury_snapshots") if wh.exists("raw.injury_snapshots") else None
-    snaps = injuries.upsert_snapshots(injury_pages.parse_rows(pages), stored)
-    wh.write_version("raw.injury_snapshots", snaps, sort_within=["snapshot_date", "player_csk"])
-    wh.write_version("raw.injury_page_issues", injury_pages.layout_report(pages))
+    injuries.load_pages(wh, _t(spark, tables_dir, "injury_pages"))
     return wh.read("raw.injury_snapshots").select(*injuries.SNAPSHOT_COLUMNS)
 
 
@@ -378,9 +379,8 @@ def snapshot_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def injury_report_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Snapshot upsert, layout report and the injury-episode mart."""
     wh = _wh(spark, warehouse_dir)
-    snaps = injury_snapshots(spark, tables_dir, wh.root)
-    pages = _t(spark, tables_dir, "injury_pages")
-    wh.write_version("mart.injury_episodes", injuries.snapshot_episodes(snaps, injuries.capture_dates(pages)))
+    injuries.load_pages(wh, _t(spark, tables_dir, "injury_pages"))
+    injuries.build_episode_mart(wh)
     return wh.read("mart.injury_episodes")
 
 
@@ -403,7 +403,7 @@ def recovery_study(spark: SparkSession, tables_dir: str, warehouse_dir: str | No
     for the league."""
     wh = _wh(spark, warehouse_dir)
     ctx = StudyInputs(spark, tables_dir)
-    wh.write_version("clean.player_appearances", ctx.appearances)
+    wh.write_version("clean.player_appearances", ctx.appearance_rows)
     app = wh.read("clean.player_appearances")
     eps_full = absences.absence_episodes(app, 3, with_game_no=True)
     wh.write_version("mart.absence_episodes_study", eps_full)
@@ -432,9 +432,10 @@ def recovery_study(spark: SparkSession, tables_dir: str, warehouse_dir: str | No
         .withColumn("hi", F.lit(None).cast("double"))
     both = league.unionByName(teams)
     both = both.join(base.withColumnRenamed("team_id", "_t"), both["team_id"].eqNullSafe(F.col("_t")), "left").drop("_t")
-    # One fitted coefficient: a single value read once from the model table.
+    # One fitted coefficient of the league's model; it says nothing of a single team.
     slope_row = slope.first()
-    return both.withColumn("model_offset_slope", F.lit(slope_row[0] if slope_row else None).cast("double")) \
+    slope_value = F.lit(slope_row[0] if slope_row else None).cast("double")
+    return both.withColumn("model_offset_slope", F.when(F.col("team_id").isNull(), slope_value)) \
         .select("team_id", "offset", "n_games", "points_per_60", "lo", "hi", "control_points_per_60", "n_pairs",
                 "model_offset_slope")
 
@@ -451,7 +452,7 @@ def league_translation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season-to-season points-per-60 factors between leagues."""
     ctx = StudyInputs(spark, tables_dir)
     leagues = projection.team_leagues(ctx.table("schedule_docs"), ctx.schedule)
-    return projection.league_translation(projection.player_league_seasons(ctx.clean_log, leagues))
+    return projection.league_translation(projection.league_scoring(ctx.clean_log, leagues))
 
 
 def season_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,7 +470,8 @@ def _report_links(spark: SparkSession, tables_dir: str):
     pages = ctx.table("injury_pages")
     snaps = injuries.injury_snapshots(pages)
     report_eps = injuries.snapshot_episodes(snaps, injuries.capture_dates(pages))
-    ids = triangulation.report_player_ids(snaps, ctx.table("team_rosters"), ctx.schedule)
+    leagues = projection.team_leagues(ctx.table("schedule_docs"), ctx.schedule)
+    ids = triangulation.report_player_ids(snaps, ctx.table("team_rosters"), ctx.schedule, leagues)
     return ctx, report_eps, ids
 
 

@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkspark.session import new_run_dir
+from rinkspark.session import stored
 
 
 def _materialised(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -33,9 +33,7 @@ def _materialised(df: DataFrame, columns: list[str]) -> DataFrame:
     The fits read their input in two or more passes; without this each pass
     would replay the whole derivation of the rows.  The written table also
     cuts the lineage, so a lost executor costs a re-read, not a rebuild."""
-    path = new_run_dir(df.sparkSession, "fit-input")
-    df.select(*dict.fromkeys(columns)).write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return stored(df.select(*dict.fromkeys(columns)), "fit-input")
 
 
 def _cross_sums(df: DataFrame, xs: list[str], y: str) -> tuple[np.ndarray, np.ndarray, float, int]:

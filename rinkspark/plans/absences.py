@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from rinkspark.functions.seasons import season_from_label, start_year
 from rinkspark.operators.islands import runs_of_false
-from rinkspark.operators.joins import broadcast_if_small
 
 FINISHED_STATES = ("OFF", "FINAL")
 REGULAR_SEASON = 2
@@ -67,7 +66,7 @@ def roster_stints(skaters: DataFrame, clean_log: DataFrame) -> DataFrame:
 def player_appearances(stints: DataFrame, team_sched: DataFrame, clean_log: DataFrame) -> DataFrame:
     """Every team game inside each stint, with ``played`` and the game's
     statistics when played (NULL otherwise)."""
-    sched = broadcast_if_small(team_sched.select("team_id", "season", "game_id", "game_date", "game_no"))
+    sched = team_sched.select("team_id", "season", "game_id", "game_date", "game_no")
     inside = stints.join(sched, ["team_id", "season"]).filter(
         (F.col("stint_start").isNull() | (F.col("game_date") >= F.col("stint_start")))
         & (F.col("stint_end").isNull() | (F.col("game_date") < F.col("stint_end"))))

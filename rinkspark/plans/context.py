@@ -1,6 +1,7 @@
 """Shared derivations of the study jobs, built lazily from landed tables.
 
-Each property is a DataFrame plan; nothing runs until a job acts on it.
+Properties are DataFrame plans that run when a job acts on them; only the
+appearances and episodes, which studies read many times, are written first.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rinkspark.plans import absences, ingest
+from rinkspark.session import stored
 from rinkspark.sources import people, read_table, shots
 
 
@@ -19,6 +21,7 @@ class StudyInputs:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._episodes: dict[int, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -47,12 +50,23 @@ class StudyInputs:
     def stints(self) -> DataFrame:
         return absences.roster_stints(self.skaters, self.clean_log)
 
+    @property
+    def appearance_rows(self) -> DataFrame:
+        """The appearances as a plan, for jobs that read them once."""
+        return absences.player_appearances(self.stints, self.team_schedule, self.clean_log)
+
     @cached_property
     def appearances(self) -> DataFrame:
-        return absences.player_appearances(self.stints, self.team_schedule, self.clean_log)
+        """The appearances, written once for all steps of a study."""
+        return stored(self.appearance_rows, "appearances")
 
     def episodes(self, min_length: int = 3, with_game_no: bool = False) -> DataFrame:
-        return absences.absence_episodes(self.appearances, min_length, with_game_no)
+        """Absence episodes, written once per minimum length."""
+        if min_length not in self._episodes:
+            self._episodes[min_length] = stored(
+                absences.absence_episodes(self.appearances, min_length, with_game_no=True), "episodes")
+        found = self._episodes[min_length]
+        return found if with_game_no else found.select(*absences.EPISODE_COLUMNS)
 
     @cached_property
     def labels_raw(self) -> DataFrame:

@@ -6,13 +6,12 @@ before the episode's first missed date is within ``max_toi_gap`` seconds of
 the episode player's, and who has no episode of his own that season within
 ``n_games`` game numbers of the episode's span.
 
-The match is a band join.  Prior time on ice depends on the episode date,
-so it is evaluated once per player-season at each distinct episode date of
-the season (a number bounded by the calendar, not by the data).  The join
-key is (season, position, date) plus buckets of birth date and prior time
-on ice; the episode side is expanded to the neighbouring buckets, so every
-pair within the bounds meets in exactly one bucket and is then checked
-exactly.  No pair outside neighbouring buckets is ever formed.
+The match is a band join.  A player's prior time on ice changes only with his
+games, so it is a short series of steps; each step is spread over the days it
+holds.  The join key is (season, position, day) plus buckets of birth date and
+prior time on ice; the episode side is expanded to the neighbouring buckets, so
+every pair within the bounds meets in exactly one bucket.  There it is checked
+in full: candidates carry their own episodes, so no pair is shuffled again.
 """
 
 from __future__ import annotations
@@ -21,23 +20,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def prior_toi_at_dates(appearances: DataFrame, dates: DataFrame) -> DataFrame:
-    """Mean toi_seconds of each player's played games before each date of
-    ``dates`` (season, probe_date) in that season; NULL when none."""
-    players = appearances.select("player_id", "season").distinct()
-    probes = players.join(dates, "season").select(
-        "player_id", "season", F.col("probe_date").alias("_d"), F.lit(0).alias("_kind"),
-        F.lit(None).cast("int").alias("toi_seconds"), F.col("probe_date"))
-    games = appearances.filter("played").select(
-        "player_id", "season", F.col("game_date").alias("_d"), F.lit(1).alias("_kind"), "toi_seconds",
-        F.lit(None).cast("date").alias("probe_date"))
-    w = (Window.partitionBy("player_id", "season").orderBy("_d", "_kind")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    both = games.unionByName(probes).withColumn("_sum", F.sum("toi_seconds").over(w)) \
-        .withColumn("_cnt", F.count("toi_seconds").over(w))
-    return both.filter(F.col("_kind") == 0).select(
-        "player_id", "season", "probe_date",
-        F.when(F.col("_cnt") > 0, F.col("_sum") / F.col("_cnt")).alias("prior_toi"))
+def prior_toi_steps(appearances: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Mean toi_seconds of each player-season's games so far, with the days
+    (``since`` to ``until``) on which it holds, up to the season's last episode."""
+    days = (appearances.filter(F.col("played") & F.col("game_date").isNotNull())
+            .groupBy("player_id", "season", "game_date")
+            .agg(F.sum("toi_seconds").alias("toi"), F.count("toi_seconds").alias("games")))
+    by_day = Window.partitionBy("player_id", "season").orderBy("game_date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    steps = days.select("player_id", "season", F.date_add("game_date", 1).alias("since"),
+                        F.lead("game_date").over(by_day).alias("next_game"),
+                        F.sum("toi").over(so_far).alias("toi"), F.sum("games").over(so_far).alias("games"))
+    # One row per season.
+    ends = episodes.groupBy("season").agg(F.max("first_missed_date").alias("last_day"))
+    return (steps.join(F.broadcast(ends), "season").withColumn("until", F.least("next_game", "last_day"))
+            .filter((F.col("games") > 0) & (F.col("since") <= F.col("until")))
+            .select("player_id", "season", "since", "until", (F.col("toi") / F.col("games")).alias("prior_toi")))
 
 
 def matched_controls(episodes: DataFrame, appearances: DataFrame, skaters: DataFrame,
@@ -45,47 +43,40 @@ def matched_controls(episodes: DataFrame, appearances: DataFrame, skaters: DataF
     """(episode, control) pairs with the age and prior-TOI gaps.
 
     ``episodes`` must carry first_game_no and last_game_no."""
-    dates = episodes.select("season", F.col("first_missed_date").alias("probe_date")).distinct()
-    prior = prior_toi_at_dates(appearances, dates)
-    people = skaters.select("player_id", "season", "position", "birth_date").filter(
-        F.col("birth_date").isNotNull()).distinct()
-    cand = people.join(prior, ["player_id", "season"]).filter(F.col("prior_toi").isNotNull())
-    age_b = F.floor(F.unix_date("birth_date") / max_age_gap_days).cast("bigint")
-    toi_b = F.floor(F.col("prior_toi") / max_toi_gap).cast("bigint")
-    cand = cand.select(F.col("player_id").alias("control_player_id"), "season", "position",
-                       "probe_date", F.col("birth_date").alias("c_birth"), F.col("prior_toi").alias("c_toi"),
-                       age_b.alias("age_b"), toi_b.alias("toi_b"))
-    ep = (episodes.select("episode_id", "player_id", "season", "team_id", "first_missed_date")
-          .join(skaters.select("player_id", "season", "team_id", "position", "birth_date"),
-                ["player_id", "season", "team_id"])
-          .join(prior.withColumnRenamed("probe_date", "first_missed_date"),
-                ["player_id", "season", "first_missed_date"])
-          .filter(F.col("birth_date").isNotNull() & F.col("prior_toi").isNotNull()))
+    steps = prior_toi_steps(appearances, episodes)
+    age_b = lambda birth: F.floor(F.unix_date(birth) / max_age_gap_days).cast("bigint")
+    toi_b = lambda toi: F.floor(F.col(toi) / max_toi_gap).cast("bigint")
+    # Rosters of a season may give a player several birth dates; the nearest counts.
+    people = (skaters.filter(F.col("birth_date").isNotNull()).groupBy("player_id", "season", "position")
+              .agg(F.collect_set("birth_date").alias("births")))
+    own = episodes.groupBy("player_id", "season").agg(
+        F.collect_list(F.struct("first_game_no", "last_game_no")).alias("own_episodes"))
+    cand = (steps.join(people.join(own, ["player_id", "season"], "left"), ["player_id", "season"])
+            .select(F.col("player_id").alias("control_player_id"), "season", "position", "births", "own_episodes",
+                    F.col("prior_toi").alias("c_toi"), toi_b("prior_toi").alias("toi_b"),
+                    F.explode("births").alias("c_birth"), "since", "until")
+            .select("*", age_b("c_birth").alias("age_b"), F.explode(F.sequence("since", "until")).alias("probe_date"))
+            .drop("since", "until"))
     near = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    ep = (ep.select("episode_id", "player_id", "season", "position", F.col("first_missed_date").alias("probe_date"),
-                    "birth_date", "prior_toi", F.explode(near).alias("_da"))
-          .select("*", F.explode(near).alias("_dt"))
-          .withColumn("age_b", age_b + F.col("_da")).withColumn("toi_b", toi_b + F.col("_dt"))
-          .drop("_da", "_dt"))
-    pairs = ep.join(cand, ["season", "position", "probe_date", "age_b", "toi_b"])
-    age_gap = F.abs(F.datediff("birth_date", "c_birth"))
+    ep = (episodes.select("episode_id", "player_id", "season", "team_id", F.col("first_missed_date").alias("probe_date"),
+                          "first_game_no", "last_game_no")
+          .join(skaters.select("player_id", "season", "team_id", "position", "birth_date")
+                .filter(F.col("birth_date").isNotNull()), ["player_id", "season", "team_id"])
+          .join(steps, ["player_id", "season"])
+          .filter(F.col("probe_date").between(F.col("since"), F.col("until")))
+          .drop("team_id", "since", "until")
+          .select("*", F.explode(near).alias("_da")).select("*", F.explode(near).alias("_dt"))
+          .withColumn("age_b", age_b("birth_date") + F.col("_da")).withColumn("toi_b", toi_b("prior_toi") + F.col("_dt")))
+    age_gap = lambda birth: F.abs(F.datediff("birth_date", birth))
     toi_gap = F.abs(F.col("prior_toi") - F.col("c_toi"))
-    pairs = pairs.filter((F.col("control_player_id") != F.col("player_id")) & (age_gap <= max_age_gap_days)
-                         & (toi_gap <= max_toi_gap))
-    pairs = pairs.select("episode_id", "season", "control_player_id", age_gap.cast("int").alias("age_gap_days"),
-                         toi_gap.alias("toi_gap_seconds")).distinct()
-    # Drop controls with an episode of their own near the episode's span.
-    spans = episodes.select("episode_id", "first_game_no", "last_game_no")
-    own = episodes.select(F.col("player_id").alias("control_player_id"), "season",
-                          F.col("first_game_no").alias("c_first"), F.col("last_game_no").alias("c_last"))
-    with_span = pairs.join(spans, "episode_id")
-    clash = (with_span.join(own, ["control_player_id", "season"])
-             .filter((F.col("c_first") <= F.col("last_game_no") + n_games)
-                     & (F.col("c_last") >= F.col("first_game_no") - n_games))
-             .select("episode_id", "control_player_id").distinct())
-    out = with_span.join(clash, ["episode_id", "control_player_id"], "left_anti")
-    return out.groupBy("episode_id", "control_player_id").agg(
-        F.min("age_gap_days").alias("age_gap_days"), F.min("toi_gap_seconds").alias("toi_gap_seconds"))
+    nearest = F.array_min(F.transform("births", lambda birth: F.struct(age_gap(birth).alias("gap"), birth.alias("birth"))))
+    busy = F.exists("own_episodes", lambda e: (e["first_game_no"] <= F.col("last_game_no") + n_games)
+                    & (e["last_game_no"] >= F.col("first_game_no") - n_games))
+    pairs = ep.join(cand, ["season", "position", "probe_date", "age_b", "toi_b"]).filter(
+        (F.col("control_player_id") != F.col("player_id")) & (age_gap("c_birth") <= max_age_gap_days)
+        & (toi_gap <= max_toi_gap) & (nearest["birth"] == F.col("c_birth")) & ~F.coalesce(busy, F.lit(False)))
+    return pairs.select("episode_id", "control_player_id", age_gap("c_birth").cast("int").alias("age_gap_days"),
+                        toi_gap.alias("toi_gap_seconds"))
 
 
 def matched_controls_summary(episodes: DataFrame, pairs: DataFrame) -> DataFrame:

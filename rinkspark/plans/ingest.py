@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from rinkspark import schemas
 from rinkspark.functions.seasons import file_season
-from rinkspark.operators.joins import broadcast_if_small
 from rinkspark.operators.ordering import first_last_by
 from rinkspark.sources import people, schedule, shots
 from rinkspark.warehouse import Warehouse, new_version_id
@@ -25,6 +24,9 @@ from rinkspark.warehouse import Warehouse, new_version_id
 FIXED_SCHEDULE_COLUMNS = ["season", "game_type", "game_date", "home_team_id", "home_abbrev",
                           "away_team_id", "away_abbrev"]
 UPDATED_SCHEDULE_COLUMNS = ["game_state", "start_utc", "fetched_at"]
+#: A listing without one of these fails its load.
+REQUIRED_LISTING_COLUMNS = ["game_id", "season", "game_type", "start_text", "home_team_id", "home_abbrev",
+                            "away_team_id", "away_abbrev"]
 
 _ARRIVAL = T.StructType([
     T.StructField("batch", T.IntegerType()),
@@ -39,6 +41,22 @@ def _clock(clock: Column | None) -> Column:
     return (clock if clock is not None else F.current_timestamp()).cast("timestamp_ntz")
 
 
+LOAD_REPORT = "raw.load_report"
+
+
+def report_load(wh: Warehouse, table: str, rows: int, quarantined: int = 0) -> None:
+    """Add a load's counts to the load report."""
+    line = wh.spark.range(0, 1, 1, 1).select(
+        F.current_timestamp().cast("timestamp_ntz").alias("loaded_at"), F.lit(table).alias("table_name"),
+        F.lit(rows).cast("bigint").alias("rows_processed"), F.lit(quarantined).cast("bigint").alias("rows_quarantined"))
+    line.write.parquet(f"{wh.table_path(LOAD_REPORT)}/load_id={new_version_id()}")
+
+
+def load_report(wh: Warehouse) -> DataFrame:
+    """Every schedule and game-log load so far with its counts; updated rows count as processed."""
+    return wh.spark.read.parquet(wh.table_path(LOAD_REPORT)).drop("load_id")
+
+
 # ------------------------------------------------------------------ schedule
 def merge_schedule(stored: DataFrame, new_listings: DataFrame, clock: Column | None = None) -> DataFrame:
     """Upsert ``new_listings`` into ``stored`` by game_id.
@@ -54,11 +72,12 @@ def merge_schedule(stored: DataFrame, new_listings: DataFrame, clock: Column | N
                  F.lit(None).cast("string").alias("file_name"), F.lit(0).alias("day_pos"),
                  F.lit(0).alias("game_pos")).cast(_ARRIVAL).alias("arrival"),
         *[f.name for f in schemas.SCHEDULE.fields])
+    absent = F.concat_ws(", ", *[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_LISTING_COLUMNS])
     new = new_listings.select(
         F.struct(F.lit(1).alias("batch"), F.col("arrival.landed_at"), F.col("arrival.file_name"),
                  F.col("arrival.day_pos"), F.col("arrival.game_pos")).cast(_ARRIVAL).alias("arrival"),
-        F.when(F.col("game_id").isNull(), F.raise_error(F.concat(
-            F.lit("schedule listing without game id in "), F.col("file_name"))))
+        F.when(absent != "", F.raise_error(F.concat(
+            F.lit("schedule listing in "), F.col("file_name"), F.lit(" lacks "), absent)))
         .otherwise(F.col("game_id")).alias("game_id"),
         *FIXED_SCHEDULE_COLUMNS, "game_state", "start_utc", _clock(clock).alias("fetched_at"))
     merged = first_last_by(old.unionByName(new), ["game_id"], "arrival",
@@ -94,6 +113,7 @@ def load_schedule(wh: Warehouse, docs: DataFrame, clock: Column | None = None) -
     q = (old_q.unionByName(new_q).groupBy("file_name").agg(F.min(F.struct(*rest)).alias("_q"))
          .select("file_name", *[F.col(f"_q.{c}").alias(c) for c in rest]))
     wh.write_version("raw.schedule_quarantine", q)
+    report_load(wh, "raw.schedule", listings_n, quarantined_n)
     return ScheduleLoad(listings_n, quarantined_n, path)
 
 
@@ -175,9 +195,14 @@ def stored_shots(wh: Warehouse, status: str = "loaded") -> DataFrame:
     base = wh.table_path(SHOTS_TABLE)
     if not wh._exists(base):
         return spark.createDataFrame([], schemas.SHOTS)
-    data = spark.read.schema(_SHOT_STORED).option("basePath", base).parquet(base)
-    owners = broadcast_if_small(shot_manifest(wh).select("source_file", "load_id"))
-    cur = data.filter(F.col("status") == status).join(owners, ["source_file", "load_id"], "left_semi")
+    owners = shot_manifest(wh).select("source_file", "load_id")
+    # Only loads that still own a file are read, however many came before them.
+    folders = [f"{base}/load_id={row.load_id}/status={status}" for row in owners.select("load_id").distinct().collect()]
+    folders = [folder for folder in folders if wh._exists(folder)]
+    if not folders:
+        return spark.createDataFrame([], schemas.SHOTS)
+    data = spark.read.schema(_SHOT_STORED).option("basePath", base).parquet(*folders)
+    cur = data.join(owners, ["source_file", "load_id"], "left_semi")
     return cur.select(*schemas.SHOTS.names)
 
 
@@ -193,6 +218,7 @@ def load_game_logs(wh: Warehouse, game_logs: DataFrame) -> tuple[int, DataFrame]
     rows_n = new.count()
     raw = kept.unionByName(new)
     wh.write_version("raw.game_log", raw, sort_within=["player_id", "season", "game_id"])
+    report_load(wh, "raw.game_log", rows_n)
     clean = people.clean_game_log(wh.read("raw.game_log"))
     wh.write_version("clean.game_log", clean, sort_within=["player_id", "game_id"])
     return rows_n, wh.read("clean.game_log")

@@ -104,10 +104,10 @@ def episode_windows(episodes: DataFrame, appearances: DataFrame, pre_window: int
         "player_id", "season", "episode_id", F.split_part("probe_id", F.lit("|"), F.lit(1)).alias("side"),
         "n_before")
     # Target played numbers: pre = n-(k-1) .. n ; post = n+1 .. n+post_window.
-    pre_targets = F.sequence(F.lit(1), F.lit(pre_window))
+    first = lambda games: F.slice(F.sequence(F.lit(1), F.lit(max(games, 1))), 1, games)
     targets = marks.select(
         "player_id", "season", "episode_id", "side",
-        F.explode(F.when(F.col("side") == "pre", pre_targets).otherwise(F.sequence(F.lit(1), F.lit(post_window))))
+        F.explode(F.when(F.col("side") == "pre", first(pre_window)).otherwise(first(post_window)))
         .alias("k"), "n_before")
     targets = targets.select(
         "player_id", "season", "episode_id", "side",

@@ -27,13 +27,19 @@ def team_leagues(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     return per.groupBy("season", "team_id").agg(F.min("league_code").alias("league_code"))
 
 
-def player_league_seasons(clean_log: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Points, ice time and league per player-season (main league by games)."""
+def league_scoring(clean_log: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Games, points and ice time of each player-season, apart for each league he played in."""
     j = clean_log.join(leagues, ["season", "team_id"], "left").withColumn(
         "league_code", F.coalesce("league_code", F.lit("unknown")))
     per = j.groupBy("player_id", "season", "league_code").agg(
         F.count(F.lit(1)).alias("games"), F.sum(F.col("goals") + F.col("assists")).alias("points"),
         F.sum("toi_seconds").alias("toi"))
+    return per.withColumn("points_per_60", per_60("points", "toi"))
+
+
+def player_league_seasons(clean_log: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Points, ice time and league per player-season (main league by games)."""
+    per = league_scoring(clean_log, leagues)
     main = per.groupBy("player_id", "season").agg(
         F.max(F.struct("games", "league_code")).alias("_m"), F.sum("points").alias("points"),
         F.sum("toi").alias("toi"), F.sum("games").alias("games"))

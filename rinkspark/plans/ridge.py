@@ -4,95 +4,88 @@ Each team-game is one observation: its expected-goal differential (xG for
 minus xG against, from the shot feed) explained by the skaters who played,
 each entering with his ice time in hours, positive for the team and
 negative for the opponent.  A ridge penalty shrinks players with little
-ice time toward zero.  One model is fitted per league-season with Spark
-ML's distributed normal-equation solver; the feature space is that
-league-season's skaters.
+ice time toward zero.  Every league-season is fitted in a task of its own by
+conjugate gradients over its sparse entries; its size is bounded by the games
+of one season.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinkspark.session import ship_package
+
 
-#: Largest feature count Spark ML's normal-equation solver accepts.  Larger
-#: league-seasons use L-BFGS on the same strictly convex ridge objective.
-NORMAL_SOLVER_MAX_FEATURES = 4096
+def ridge_fit(rows: np.ndarray, columns: np.ndarray, x: np.ndarray, y: np.ndarray, penalty: float,
+              tolerance: float = 1e-12) -> np.ndarray:
+    """Coefficients that minimise the mean squared error plus ``penalty``
+    times their sum of squares, beside a free intercept.
+
+    ``x`` holds the design's entries other than 0 at (``rows``, ``columns``)."""
+    n, p = len(y), int(columns.max(initial=-1)) + 1
+    means = np.bincount(columns, x, p) / n
+    coefficients = np.zeros(p)
+    rest = np.bincount(columns, x * (y - y.mean())[rows], p) / n
+    step, size = rest.copy(), rest @ rest
+    goal = tolerance ** 2 * size
+    for _ in range(20 * p):
+        if size <= goal:
+            break
+        fitted = np.bincount(rows, x * step[columns], n) - means @ step
+        curve = np.bincount(columns, x * fitted[rows], p) / n + penalty * step
+        length = size / (step @ curve)
+        coefficients += length * step
+        rest -= length * curve
+        size, before = rest @ rest, size
+        step = rest + size / before * step
+    return coefficients
 
 
 def team_game_design(clean_log: DataFrame, team_sched: DataFrame, shot_team_ids: DataFrame,
-                     leagues: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Observations (league, season, game, team, y) and their entries
-    (league, season, game, team, player_idx, x), with the player index."""
+                     leagues: DataFrame) -> DataFrame:
+    """One row per team-game and skater: league_code, season, game_id, team_id,
+    y, player_id and x.  A team-game without skaters has one row with x = 0."""
     xg = shot_team_ids.filter(F.col("team_id").isNotNull()).groupBy("season", "game_id", "team_id").agg(
         F.sum("x_goal").alias("xg"))
     tg = team_sched.select("season", "game_id", "team_id", "opponent_id").join(leagues, ["season", "team_id"])
     obs = (tg.join(xg, ["season", "game_id", "team_id"], "left")
            .join(xg.select("season", "game_id", F.col("team_id").alias("opponent_id"), F.col("xg").alias("xga")),
                  ["season", "game_id", "opponent_id"], "left")
-           .select("league_code", "season", "game_id", "team_id",
+           .select("league_code", "season", "game_id", "team_id", "opponent_id",
                    (F.coalesce("xg", F.lit(0.0)) - F.coalesce("xga", F.lit(0.0))).alias("y")))
-    players = clean_log.filter(F.col("toi_seconds") > 0).join(leagues, ["season", "team_id"]).select(
-        "league_code", "season", "player_id").distinct()
-    players = players.withColumn("player_idx", (F.dense_rank().over(
-        Window.partitionBy("league_code", "season").orderBy("player_id")) - 1).cast("int"))
-    hours = (F.col("toi_seconds") / 3600.0)
-    log = clean_log.filter(F.col("toi_seconds") > 0).select("season", "game_id", "player_id", "team_id", hours.alias("h"))
-    own = log.select("season", "game_id", "team_id", "player_id", F.col("h").alias("x"))
-    opp = log.join(team_sched.select("season", "game_id", F.col("opponent_id").alias("team_id"),
-                                     F.col("team_id").alias("opp_team")), ["season", "game_id", "team_id"]) \
-        .select("season", "game_id", F.col("opp_team").alias("team_id"), "player_id", (-F.col("h")).alias("x"))
-    entries = own.unionByName(opp).join(obs.select("league_code", "season", "game_id", "team_id"),
-                                        ["season", "game_id", "team_id"]) \
-        .join(players, ["league_code", "season", "player_id"])
-    return obs, entries, players
+    log = clean_log.filter(F.col("toi_seconds") > 0).select(
+        "season", "game_id", F.col("team_id").alias("side"), "player_id", (F.col("toi_seconds") / 3600.0).alias("hours"))
+    sides = obs.select("*", F.inline(F.array(F.struct(F.col("team_id").alias("side"), F.lit(1.0).alias("sign")),
+                                             F.struct(F.col("opponent_id").alias("side"), F.lit(-1.0).alias("sign")))))
+    return sides.join(log, ["season", "game_id", "side"], "left").select(
+        "league_code", "season", "game_id", "team_id", "y", F.coalesce("player_id", F.lit(-1)).alias("player_id"),
+        F.coalesce(F.col("sign") * F.col("hours"), F.lit(0.0)).alias("x"))
 
 
 def ridge_plus_minus(clean_log: DataFrame, team_sched: DataFrame, shot_team_ids: DataFrame, leagues: DataFrame,
-                     reg_param: float = 0.05, top: int = 10, normal_solver_max_features: int | None = None) -> DataFrame:
+                     reg_param: float = 0.05, top: int = 10) -> DataFrame:
     """Per skater and league-season: the ridge coefficient (xG differential
-    per 60 minutes on ice), ice time, rank and a top-ten flag.
+    per 60 minutes on ice), ice time, rank and a top-ten flag."""
+    ship_package(clean_log.sparkSession)
+
+    def fit(design: pd.DataFrame) -> pd.DataFrame:
+        game = design.groupby(["game_id", "team_id"], sort=True).ngroup().to_numpy()
+        y = np.zeros(game.max() + 1)
+        y[game] = design["y"]
+        on_ice = (design["x"] != 0).to_numpy()
+        players, column = np.unique(design["player_id"].to_numpy()[on_ice], return_inverse=True)
+        x = design["x"].to_numpy()[on_ice]
+        return pd.DataFrame({
+            "league_code": design["league_code"].iloc[0], "season": design["season"].iloc[0], "player_id": players,
+            "toi_hours": np.bincount(column, np.maximum(x, 0), len(players)),
+            "rapm": ridge_fit(game[on_ice], column, x, y, reg_param)})
 
-    One distributed fit runs per league-season (their number is bounded by
-    leagues times seasons); each fit's rows are that league-season's
-    team-games."""
-    limit = NORMAL_SOLVER_MAX_FEATURES if normal_solver_max_features is None else normal_solver_max_features
-    obs, entries, players = team_game_design(clean_log, team_sched, shot_team_ids, leagues)
-    sizes = players.groupBy("league_code", "season").agg(F.max("player_idx").alias("m")).collect()
-    spark = clean_log.sparkSession
-    coefs = []
-    for r in sizes:
-        n_feat = int(r["m"]) + 1
-        solver = "normal" if n_feat <= limit else "l-bfgs"
-        key = (F.col("league_code") == r["league_code"]) & (F.col("season") == r["season"])
-        e = entries.filter(key).groupBy("game_id", "team_id").agg(
-            F.map_from_entries(F.collect_list(F.struct("player_idx", "x"))).alias("m"))
-        o = obs.filter(key).join(e, ["game_id", "team_id"], "left")
-        vec = F.transform(F.sequence(F.lit(0), F.lit(n_feat - 1)),
-                          lambda i: F.coalesce(F.element_at(F.col("m"), i), F.lit(0.0)))
-        design = o.select(F.col("y").alias("label"), array_to_vector(vec).alias("features"))
-        reg = reg_param
-        if solver == "l-bfgs":
-            # Spark's L-BFGS path divides the penalty by the label's sample
-            # standard deviation, the normal-equation path by the population
-            # one; rescaling makes both minimise the same objective.
-            n_rows = design.count()
-            reg = reg_param * math.sqrt(n_rows / (n_rows - 1)) if n_rows > 1 else reg_param
-        model = LinearRegression(regParam=reg, elasticNetParam=0.0, standardization=False,
-                                 solver=solver, maxIter=1000, tol=1e-12, fitIntercept=True).fit(design)
-        coefs.extend((r["league_code"], int(r["season"]), i, float(b)) for i, b in enumerate(model.coefficients))
-    if not coefs:
-        return spark.createDataFrame([], "league_code string, season int, player_id bigint, toi_hours double, "
-                                         "rapm double, rank int, top10 boolean")
-    beta = spark.createDataFrame(coefs, "league_code string, season int, player_idx int, beta double")
-    toi = entries.filter(F.col("x") > 0).groupBy("league_code", "season", "player_id").agg(
-        F.sum("x").alias("toi_hours"))
-    out = players.join(beta, ["league_code", "season", "player_idx"]).join(toi, ["league_code", "season", "player_id"])
-    w = Window.partitionBy("league_code", "season").orderBy(F.col("beta").desc(), F.col("player_id"))
-    ranked = out.withColumn("rank", F.row_number().over(w))
-    return ranked.select("league_code", "season", "player_id", "toi_hours", F.col("beta").alias("rapm"),
-                         F.col("rank").cast("int"), (F.col("rank") <= top).alias("top10"))
+    fitted = team_game_design(clean_log, team_sched, shot_team_ids, leagues).groupBy("league_code", "season").applyInPandas(
+        fit, "league_code string, season int, player_id bigint, toi_hours double, rapm double")
+    best_first = Window.partitionBy("league_code", "season").orderBy(F.col("rapm").desc(), F.col("player_id"))
+    ranked = fitted.withColumn("rank", F.row_number().over(best_first))
+    return ranked.select("league_code", "season", "player_id", "toi_hours", "rapm", "rank",
+                         (F.col("rank") <= top).alias("top10"))

@@ -138,8 +138,10 @@ def team_season_shot_shares(feed: DataFrame) -> DataFrame:
     by a shot gets a row, so the feed is read and shuffled once."""
     rows = feed_in_season(feed).dropDuplicates(["source_file", "shotID"])
     league = F.split_part(F.col("source_file"), F.lit("/"), F.lit(1))
-    opp = F.when(F.col("team") == F.col("homeTeamCode"), F.col("awayTeamCode")) \
-        .when(F.col("team") == F.col("awayTeamCode"), F.col("homeTeamCode"))
+    # A missing code stands for the shooting team where the other code is not its own.
+    home, away = F.col("homeTeamCode"), F.col("awayTeamCode")
+    opp = (F.when(home.eqNullSafe(F.col("team")), away).when(away.eqNullSafe(F.col("team")), home)
+           .when(home.isNull(), away).when(away.isNull(), home))
 
     def role(team: Column, name: str) -> Column:
         return F.struct(team.alias("t"), F.lit(name).alias("role"))

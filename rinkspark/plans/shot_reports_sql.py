@@ -69,7 +69,9 @@ FROM d WINDOW w AS (PARTITION BY source_file, game_id, team ORDER BY time, shotI
 TEAM_SEASON_SHOT_SHARES_SQL = with_(FEED_IN_SEASON) + """,
 d AS (SELECT DISTINCT * FROM feed),
 b AS (SELECT split_part(source_file, '/', 1) AS league_code, season, game_id, team,
-             CASE WHEN team = homeTeamCode THEN awayTeamCode WHEN team = awayTeamCode THEN homeTeamCode END AS opp,
+             CASE WHEN team IS NOT DISTINCT FROM homeTeamCode THEN awayTeamCode
+                  WHEN team IS NOT DISTINCT FROM awayTeamCode THEN homeTeamCode
+                  WHEN homeTeamCode IS NULL THEN awayTeamCode WHEN awayTeamCode IS NULL THEN homeTeamCode END AS opp,
              homeTeamCode, awayTeamCode, goal, xGoal FROM d),
 teams AS (SELECT DISTINCT league_code, season, t AS team FROM b, LATERAL (SELECT unnest([team, homeTeamCode, awayTeamCode]) AS t)
           WHERE t IS NOT NULL),

@@ -17,7 +17,8 @@ def season_of_date(d) -> F.Column:
     return F.when(F.month(c) >= 7, F.year(c)).otherwise(F.year(c) - 1).cast("int")
 
 
-def report_player_ids(snapshots: DataFrame, rosters: DataFrame, schedule: DataFrame) -> DataFrame:
+def report_player_ids(snapshots: DataFrame, rosters: DataFrame, schedule: DataFrame,
+                      leagues: DataFrame) -> DataFrame:
     """Map each (league, season, player_csk) of the injury report to a roster
     player by normalised name and team: the report's team code is turned
     into team ids through the schedule of that league-season.  Only
@@ -27,9 +28,11 @@ def report_player_ids(snapshots: DataFrame, rosters: DataFrame, schedule: DataFr
     teams = schedule.select(start_year("season").alias("season"), F.inline(F.array(
         F.struct(F.col("home_team_id").alias("team_id"), F.col("home_abbrev").alias("abbrev")),
         F.struct(F.col("away_team_id").alias("team_id"), F.col("away_abbrev").alias("abbrev"))))).distinct()
+    # Leagues share team codes, so a code means a team only within its league.
+    teams = teams.join(leagues, ["season", "team_id"])
     people = rosters.select("player_id", "season", "team_id", normalise_name(
         F.concat_ws(" ", F.col("first_name"), F.col("last_name"))).alias("_name")).distinct()
-    cand = snap.join(teams, ["season", "abbrev"]).join(people, ["season", "team_id", "_name"])
+    cand = snap.join(teams, ["league_code", "season", "abbrev"]).join(people, ["season", "team_id", "_name"])
     per = cand.groupBy("league_code", "season", "player_csk").agg(
         F.count_distinct("player_id").alias("_n"), F.min("player_id").alias("player_id"))
     return per.filter(F.col("_n") == 1).drop("_n")

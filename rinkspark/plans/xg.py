@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rinkspark.functions.text import normalise_code
 from rinkspark.operators.stats import exact_auc, log_loss_term
+from rinkspark.session import stored
 from rinkspark.sources.shots import feed_in_season
 
 NUMERIC_FEATURES = ["x_adj", "y_abs", "distance", "angle", "period", "game_time", "since_last",
@@ -50,7 +51,8 @@ def model_shots(feed: DataFrame) -> DataFrame:
 
 
 def _stages(model: str):
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
+    idx = [StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=[f"{c}_i" for c in CATEGORICAL_FEATURES],
+                         handleInvalid="keep")]
     if model == "logistic":
         ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL_FEATURES],
                             outputCols=[f"{c}_v" for c in CATEGORICAL_FEATURES], handleInvalid="keep")
@@ -79,7 +81,7 @@ def fit_and_score(shots: DataFrame, model: str = "logistic", train_season: int =
 
 def xg_model(feed: DataFrame, model: str = "logistic") -> DataFrame:
     """Goal probability for every shot of the test season."""
-    return fit_and_score(model_shots(feed), model).select("source_file", "shot_id", "p_goal")
+    return fit_and_score(stored(model_shots(feed), "model-shots"), model).select("source_file", "shot_id", "p_goal")
 
 
 def _score_table(scored: DataFrame, name: str, p: str) -> DataFrame:
@@ -93,7 +95,7 @@ def _score_table(scored: DataFrame, name: str, p: str) -> DataFrame:
 def xg_model_comparison(feed: DataFrame) -> DataFrame:
     """Log loss and ROC area of a logistic model, a boosted-tree model and
     the feed's own values on the test season."""
-    shots = model_shots(feed)
+    shots = stored(model_shots(feed), "model-shots")
     out = None
     for name in ("logistic", "gbt"):
         t = _score_table(fit_and_score(shots, name), name, "p_goal")
@@ -105,8 +107,8 @@ def xg_model_comparison(feed: DataFrame) -> DataFrame:
 
 def baseline_log_loss(shots: DataFrame, train_season: int = 2023, test_season: int = 2024) -> DataFrame:
     """Log loss on the test season of the training season's goal rate."""
-    rate = shots.filter(F.col("season") == train_season).agg(F.avg("label").alias("r"))
-    test = shots.filter(F.col("season") == test_season).join(F.broadcast(rate))
+    rate = shots.filter(F.col("season") == train_season).agg(F.avg("label")).scalar()
+    test = shots.filter(F.col("season") == test_season).withColumn("r", rate)
     return test.agg(F.avg(log_loss_term(F.col("r"), F.col("label"))).alias("log_loss"))
 
 

@@ -134,19 +134,23 @@ def _unzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def read_zipped_csv(spark: SparkSession, folder: str, glob: str = "*.zip") -> DataFrame:
-    """Scan ZIP archives of headed CSV shot files in a folder.
+    """Scan the ZIP archives of headed CSV shot files in a folder."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    return unzipped_shots(files)
+
 
-    Archives are read as binary files, one task per archive, and their CSV
-    members are streamed out in Arrow batches; members that are not CSV are
-    ignored.  Columns bind by header name.  A member missing a bound column
+def unzipped_shots(archives: DataFrame) -> DataFrame:
+    """Shot rows of the ZIP archives in a table of ``path`` and ``content``.
+
+    Each archive is read in the task that holds it, and its CSV members are
+    streamed out in Arrow batches; members that are not CSV are ignored.  Columns bind by header name.  A member missing a bound column
     fails the job, naming the archive.  Text cells that are empty become
     NULL.  The result is shaped like the feed: bound columns as text plus
     ``source_file`` (the member's path inside the archive).
     """
     from rinkspark.session import ship_package
-    ship_package(spark)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
-    rows = files.select("path", "content").repartition(F.col("path")).mapInPandas(_unzip_batches, _ZIP_OUT)
+    ship_package(archives.sparkSession)
+    rows = archives.select("path", "content").mapInPandas(_unzip_batches, _ZIP_OUT)
     checked = rows.withColumn(
         "_fail", F.when(F.col("error").isNotNull(),
                         F.raise_error(F.concat(F.lit("archive "), F.col("archive"), F.lit(": "), F.col("error")))))

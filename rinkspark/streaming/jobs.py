@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rinkspark import schemas
 from rinkspark.functions.seasons import file_season
 from rinkspark.operators.ordering import first_last_by
 from rinkspark.plans import ingest, injuries
 from rinkspark.session import new_run_dir
-from rinkspark.sources import injury_pages, people, schedule
+from rinkspark.sources import people, schedule
 from rinkspark.warehouse import Warehouse
 
 LISTING_STATE = "raw.schedule_listing_state"
@@ -167,27 +166,10 @@ def game_log_stream_clean(spark: SparkSession, tables_dir: str, warehouse_dir: s
 
 
 # ------------------------------------------------------------- injury pages
-_CAPTURES = T.StructType([T.StructField("league_code", T.StringType()), T.StructField("snapshot_date", T.DateType())])
-_SNAP_STORED = T.StructType(list(schemas.INJURY_SNAPSHOTS.fields)
-                            + [T.StructField("captured_at", T.TimestampNTZType()),
-                               T.StructField("capture_file", T.StringType())])
-
-
 def apply_page_batch(wh: Warehouse, pages: DataFrame) -> None:
-    """Upsert a batch of pages into the snapshot table, record capture
-    dates and layout issues, and republish the injury-episode mart."""
-    pages = pages.withColumn("captured_at", F.col("captured_at").cast("timestamp_ntz"))
-    stored = wh.read(("raw.injury_snapshots")) if wh.exists("raw.injury_snapshots") else None
-    snaps = injuries.upsert_snapshots(injury_pages.parse_rows(pages), stored)
-    wh.write_version("raw.injury_snapshots", snaps.select(*_SNAP_STORED.names))
-    caps = wh.read_or_empty("raw.injury_capture_dates", _CAPTURES).unionByName(injuries.capture_dates(pages)).distinct()
-    wh.write_version("raw.injury_capture_dates", caps)
-    issues = injury_pages.layout_report(pages)
-    if wh.exists("raw.injury_page_issues"):
-        issues = wh.read("raw.injury_page_issues").unionByName(issues).dropDuplicates(["capture_file"])
-    wh.write_version("raw.injury_page_issues", issues)
-    eps = injuries.snapshot_episodes(wh.read("raw.injury_snapshots"), wh.read("raw.injury_capture_dates"))
-    wh.write_version("mart.injury_episodes", eps)
+    """Load a batch of pages and republish the injury-episode mart."""
+    injuries.load_pages(wh, pages)
+    injuries.build_episode_mart(wh)
 
 
 def run_page_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True):

@@ -155,16 +155,20 @@ def test_exact_auc_with_known_bounds_matches_pairwise_count(spark):
         assert math.isclose(got[k], want, rel_tol=1e-12)
 
 
-def test_ridge_iterative_solver_matches_normal_equations(spark, data_root):
-    from rinkspark.plans import projection, ridge, shot_reports
-    from rinkspark.plans.context import StudyInputs
-    ctx = StudyInputs(spark, f"{data_root}/sf0.001")
-    leagues = projection.team_leagues(ctx.table("schedule_docs"), ctx.schedule)
-    shot_ids = shot_reports.clean_key_conform(ctx.loaded_shots, ctx.schedule, "x_goal")
-    args = (ctx.clean_log, ctx.team_schedule, shot_ids, leagues)
-    exact = {(r.league_code, r.season, r.player_id): r.rapm for r in ridge.ridge_plus_minus(*args).collect()}
-    lbfgs = {(r.league_code, r.season, r.player_id): r.rapm
-             for r in ridge.ridge_plus_minus(*args, normal_solver_max_features=0).collect()}
-    assert exact and exact.keys() == lbfgs.keys()
-    scale = max(abs(v) for v in exact.values())
-    assert all(abs(exact[k] - lbfgs[k]) <= 1e-4 * scale for k in exact)
+def test_ridge_fit_matches_dense_algebra():
+    from rinkspark.plans.ridge import ridge_fit
+    rng = np.random.default_rng(4)
+    design = rng.normal(size=(60, 90)) * (rng.random((60, 90)) < 0.3)
+    y = rng.normal(size=60)
+    rows, columns = np.nonzero(design)
+    centred = design - design.mean(axis=0)
+    want = np.linalg.solve(centred.T @ centred / 60 + 0.05 * np.eye(90), centred.T @ (y - y.mean()) / 60)
+    assert np.allclose(ridge_fit(rows, columns, design[rows, columns], y, 0.05), want, atol=1e-9)
+
+
+def test_ridge_ranks_every_league_season(spark, data_root):
+    rows = jobs.ridge_plus_minus(spark, f"{data_root}/sf0.001").toPandas()
+    assert len(rows) and np.isfinite(rows["rapm"]).all() and (rows["toi_hours"] > 0).all()
+    for _, season in rows.groupby(["league_code", "season"]):
+        ordered = season.sort_values("rank")
+        assert list(ordered["rank"]) == list(range(1, len(season) + 1)) and ordered["rapm"].is_monotonic_decreasing
