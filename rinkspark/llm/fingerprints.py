@@ -26,36 +26,85 @@ from rinkspark.llm.text import mix, pieces, word_hashes
 from rinkspark.session import ship_package
 
 DRAWS = 128
-#: Terms are hashed to 2 ** TERM_BITS slots, each with its own random numbers.
-TERM_BITS = 16
+#: Random numbers of at most this many terms are held at a time.
+BLOCK_TERMS = 1 << 15
+#: Short texts are drawn together in runs of about this many words, so that common terms are prepared once.
+RUN_WORDS = 1 << 17
+
+_DRAW_KEYS = mix(np.arange(1, DRAWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_SECOND = np.uint64(0xD1B54A32D192ED03)
+
+
+def uniform(bits: np.ndarray) -> np.ndarray:
+    """Two numbers above 0 and below 1 from the halves of each 64-bit hash."""
+    numbers = bits.view(np.int32).astype(np.float32)
+    numbers *= np.float32(2.0 ** -32 * (1 - 2.0 ** -20))
+    numbers += np.float32(0.5)
+    return numbers
 
 
 @cache
-def random_numbers(seed: int = 20) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per slot and draw: gamma(2) scale r, log of gamma(2) c, uniform shift b, and the value at weight 1."""
-    random = np.random.Generator(np.random.PCG64(seed))
-    shape = (1 << TERM_BITS, DRAWS)
-    scale = random.standard_gamma(2.0, shape, dtype=np.float32)
-    log_c = np.log(random.standard_gamma(2.0, shape, dtype=np.float32))
-    shift = random.random(shape, dtype=np.float32)
-    return scale, log_c, shift, log_c + scale * shift - scale
-
-
-def draw(slots: np.ndarray, weights: np.ndarray) -> bytes:
-    """One byte per draw for a bag of terms: a hash of the kept slot and its weight level."""
-    scale, log_c, shift, at_one = random_numbers()
-    values = at_one[slots]
-    levels = np.zeros((len(slots), DRAWS), dtype=np.int64) if (weights > 1).any() else None
-    if levels is not None:
-        heavy = np.flatnonzero(weights > 1)
-        at = slots[heavy]
-        level = np.floor(np.log(weights[heavy])[:, None].astype(np.float32) / scale[at] + shift[at])
-        values[heavy] = log_c[at] - scale[at] * (level - shift[at]) - scale[at]
-        levels[heavy] = level
-    kept = values.argmin(axis=0)
-    level = levels[kept, np.arange(DRAWS)] if levels is not None else 0
-    kept_terms = slots[kept].astype(np.uint64) + (np.asarray(level).astype(np.uint64) << np.uint64(TERM_BITS))
-    return (mix(kept_terms + np.uint64(1)) >> np.uint64(56)).astype(np.uint8).tobytes()
+def room() -> np.ndarray:
+    """Memory for the random numbers of one block of terms, used again for every block."""
+    return np.empty((4, BLOCK_TERMS, DRAWS), dtype=np.float32)
+
+
+def random_numbers(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per term and draw: gamma(2) scale r, log of gamma(2) c, uniform shift b, and the value at weight 1.
+
+    They follow from the whole 64-bit hash of the term and the number of the draw, and hold until the next call.
+    """
+    scale, log_c, shift, at_one = room()[:, :len(terms)]
+    scrambled = mix(mix(terms))
+    for low in range(0, len(terms), 64):
+        rows = slice(low, low + 64)
+        first = mix(scrambled[rows, None] ^ _DRAW_KEYS)
+        second = mix(first + _SECOND)
+        r, c, b = scale[rows], log_c[rows], shift[rows]
+        # Minus the log of the product of two uniform numbers has a gamma(2) distribution.
+        for bits, gamma in ((first, r), (second, c)):
+            numbers = uniform(bits)
+            np.log(numbers[:, ::2] * numbers[:, 1::2], out=gamma)
+            np.negative(gamma, out=gamma)
+        np.log(c, out=c)
+        b[:] = uniform(mix(second[:, ::2] + _SECOND))
+        np.subtract(c, r * (1 - b), out=at_one[rows])
+    return scale, log_c, shift, at_one
+
+
+def draw(words: np.ndarray, before: np.ndarray) -> list[bytes]:
+    """For each text of a run, one byte per draw: a hash of the kept term and its weight level.
+
+    ``before`` has the number of words before each text, and of all words.  A text without words gives no bytes.
+    """
+    terms, places = np.unique(words, return_inverse=True)
+    bags = [np.unique(places[low:high], return_counts=True)
+            for low, high in zip(before[:-1].tolist(), before[1:].tolist(), strict=True)]
+    lowest = np.full((len(bags), DRAWS), np.inf, dtype=np.float32)
+    kept = np.zeros((len(bags), DRAWS), dtype=np.uint64)
+    every = np.arange(DRAWS)
+    for start in range(0, len(terms), BLOCK_TERMS):
+        scale, log_c, shift, at_one = random_numbers(terms[start:start + BLOCK_TERMS])
+        for bag, (held, counts) in enumerate(bags):
+            low, high = np.searchsorted(held, (start, start + BLOCK_TERMS))
+            if low == high:
+                continue
+            at, weights = held[low:high] - start, counts[low:high]
+            values, heavy = at_one[at], np.flatnonzero(weights > 1)
+            levels = np.zeros((len(heavy) + 1, DRAWS), dtype=np.float32)
+            if len(heavy):
+                r, b = scale[at[heavy]], shift[at[heavy]]
+                levels[1:] = np.floor(np.log(weights[heavy])[:, None].astype(np.float32) / r + b)
+                values[heavy] = log_c[at[heavy]] - r * (levels[1:] - b) - r
+            best = values.argmin(axis=0)
+            level_rows = np.zeros(len(at), dtype=np.int64)
+            level_rows[heavy] = np.arange(1, len(heavy) + 1)
+            found = mix(terms[start + at[best]] + levels[level_rows[best], every].astype(np.uint64) * _SECOND)
+            value = values[best, every]
+            kept[bag] = np.where(value < lowest[bag], found, kept[bag])
+            lowest[bag] = np.minimum(value, lowest[bag])
+    prints = (kept >> np.uint64(56)).astype(np.uint8)
+    return [row.tobytes() if len(held) else b"" for row, (held, _) in zip(prints, bags, strict=True)]
 
 
 def fingerprints(texts: list[str]) -> list[bytes]:
@@ -63,9 +112,11 @@ def fingerprints(texts: list[str]) -> list[bytes]:
     prints = []
     for _, data, offsets in pieces(pa.array(texts, pa.large_string())):
         words, before = word_hashes(data, offsets)
-        slots = (words >> np.uint64(64 - TERM_BITS)).astype(np.int64)
-        for low, high in zip(before[:-1].tolist(), before[1:].tolist(), strict=True):
-            prints.append(draw(*np.unique(slots[low:high], return_counts=True)) if high > low else b"")
+        first = 0
+        while first < len(before) - 1:
+            last = max(first + 1, int(np.searchsorted(before, before[first] + RUN_WORDS, side="right")) - 1)
+            prints += draw(words[before[first]:before[last]], before[first:last + 1] - before[first])
+            first = last
     return prints
 
 
@@ -95,7 +146,9 @@ EDGES = pa.schema([*RESULT, ("part", pa.int64()), ("edge", pa.string()), ("edge_
 def compare(ids: list, texts: list[str]) -> pa.RecordBatch:
     """Result rows for all texts but the last, each compared with the one after it."""
     changed = [edited(a, b) for a, b in zip(texts, texts[1:], strict=False)]
-    own, other = fingerprints(texts), fingerprints(changed)
+    # A text and its edited one stand side by side, as they share most of their terms.
+    prints = fingerprints([t for pair in zip(texts, changed, strict=False) for t in pair] + texts[-1:])
+    own, other = prints[::2], prints[1::2]
     return pa.RecordBatch.from_arrays([
         pa.array(ids[:len(changed)], pa.int64()), pa.array([len(t) for t in texts[:-1]], pa.int64()),
         pa.array([hashlib.sha256(t.encode()).hexdigest() for t in changed], pa.string()),

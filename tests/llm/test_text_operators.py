@@ -2,11 +2,12 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from rinkspark.llm import jaccard_join, licenses, mixing, pseudonyms, quality, sharding, toxicity, url_filter
+from rinkspark.llm import fingerprints, jaccard_join, licenses, mixing, pseudonyms, quality, sharding, toxicity, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string"
 
@@ -112,6 +113,29 @@ def test_permutation_is_one_to_one():
     assert sorted(permuter.permute(i, 1000, "kind") for i in range(1000)) == list(range(1000))
 
 
+@pytest.mark.parametrize("shared", [0, 25_000])
+def test_fingerprints_tell_long_texts_apart(shared):
+    """Texts of 50,000 different made-up words each, of which some are in both."""
+    one = " ".join(f"w{i}" for i in range(50_000))
+    other = " ".join(f"w{i}" for i in range(50_000 - shared, 100_000 - shared))
+    a, b, again = fingerprints.fingerprints([one, other, one])
+    assert a == again
+    assert fingerprints.likeness(a, b) == pytest.approx(shared / (100_000 - shared), abs=0.13 if shared else 0.03)
+
+
+def test_fingerprints_estimate_weighted_similarity():
+    """Repeated words weigh more; the estimate does not depend on the texts drawn together."""
+    chance = random.Random(4)
+    pairs = [[" ".join(chance.choices([f"w{i}" for i in range(30)], k=200)) for _ in range(2)] for _ in range(60)]
+    errors = []
+    for a, b in pairs:
+        x, y = Counter(a.split()), Counter(b.split())
+        prints = fingerprints.fingerprints([a, "", b])
+        assert prints == [fingerprints.fingerprints([a])[0], b"", fingerprints.fingerprints([b])[0]]
+        errors.append(fingerprints.likeness(prints[0], prints[2]) - (x & y).total() / (x | y).total())
+    assert abs(np.mean(errors)) < 0.03
+
+
 def test_notices_with_typing_errors(spark):
     texts = [(1, "Under the MIT License."), (2, "the apache licnse applies"), (3, None), (4, "limit licensed")]
     found = {r.doc_id: {h.label: h.edits for h in r.hits} for r in
