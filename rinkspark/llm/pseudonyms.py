@@ -33,7 +33,7 @@ FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099,
 PRIVATE = re.compile(r"""
     (?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
   | (?P<secret>\bAKIA[0-9A-Z]{16}\b
-      | (?<=password=)[^\s"']{6,} | (?<=token\ =\ ")[^"\s]{16,}(?=") | (?<=token=)[^\s"']{16,})
+      | (?<=(?i:password)=)[^\s"']{6,} | (?<=(?i:token)\ =\ ")[^"\s]{16,}(?=") | (?<=(?i:token)=)[^\s"']{16,})
   | (?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))
   | (?P<date>(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d?[/.]\d\d?[/.]\d{4})(?![\w/-]|\.\d))
   | (?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))

@@ -108,6 +108,14 @@ def test_pseudonyms_keep_format(value):
     assert re.sub(r"\d+", "0", first) == re.sub(r"\d+", "0", value) or "@" in first
 
 
+@pytest.mark.parametrize("text", ['token = "{}"', 'TOKEN = "{}"', "Token={}", "PASSWORD={}"])
+def test_secrets_are_found_after_key_words_in_any_case(text):
+    """The secret is made up for the test."""
+    value = "9233A8EC51B07D46"
+    new, counts = pseudonyms.pseudonymise(text.format(value), pseudonyms.Permuter(b"key"))
+    assert value not in new and counts == {"secret": 1}
+
+
 def test_permutation_is_one_to_one():
     permuter = pseudonyms.Permuter(b"key")
     assert sorted(permuter.permute(i, 1000, "kind") for i in range(1000)) == list(range(1000))
