@@ -29,6 +29,12 @@ DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
+SHORT_NUMBERS = r"""
+    (?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
+  | (?P<phone>(?<![\w.-])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w-]))
+  | (?P<phone_abroad>(?<![\w])\+\d{1,3}(?:[ .-]?\d){7,12}(?!\w))
+"""
+
 #: Everything that is replaced; the name of the matching group is the kind.
 PRIVATE = re.compile(r"""
     (?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
@@ -36,11 +42,9 @@ PRIVATE = re.compile(r"""
       | (?<=(?i:password)=)[^\s"']{6,} | (?<=(?i:token)\ =\ ")[^"\s]{16,}(?=") | (?<=(?i:token)=)[^\s"']{16,})
   | (?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))
   | (?P<date>(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d?[/.]\d\d?[/.]\d{4})(?![\w/-]|\.\d))
-  | (?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))
-  | (?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
-  | (?P<phone>(?<![\w.-])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\w-]))
-  | (?P<phone_abroad>(?<![\w])\+\d{1,3}(?:[ .-]?\d){7,12}(?!\w))
-""", re.VERBOSE | re.ASCII)
+  | (?P<card>(?<![\w.-])(?=\d{4})\d(?:[ -]?\d){12,18}(?![\w-]))
+  | """ + SHORT_NUMBERS, re.VERBOSE | re.ASCII)
+SHORT_NUMBER = re.compile(SHORT_NUMBERS, re.VERBOSE | re.ASCII)
 
 
 class Permuter:
@@ -102,12 +106,17 @@ def check_digit(payload: str) -> str:
 
 
 def card(permuter: Permuter, text: str) -> str | None:
-    """Card numbers keep their first digit and get a right check digit; other long numbers are permuted whole."""
-    digits = "".join(c for c in text if c in DIGITS)
-    if digits[-1] == check_digit(digits[:-1]):
-        payload = digits[0] + permuter.symbols(digits[1:-1], DIGITS, "card")
-        return refill(text, payload + check_digit(payload), DIGITS)
-    return refill(text, permuter.symbols(digits, DIGITS, "number"), DIGITS)
+    """Card numbers keep their first digit and get a right check digit.
+
+    Other long numbers are no match, nor are rows of figures: only the last group of a card number has fewer than
+    four digits.
+    """
+    groups = re.split("[ -]", text)
+    digits = "".join(groups)
+    if len(digits) < 13 or min(map(len, groups[:-1]), default=4) < 4 or digits[-1] != check_digit(digits[:-1]):
+        return None
+    payload = digits[0] + permuter.symbols(digits[1:-1], DIGITS, "card")
+    return refill(text, payload + check_digit(payload), DIGITS)
 
 
 def phone(permuter: Permuter, text: str) -> str:
@@ -161,18 +170,37 @@ FORMATS: dict[str, Callable[[Permuter, str], str | None]] = {
 }
 
 
+def readings(match: re.Match) -> Iterator[tuple[str, str]]:
+    """The kinds and values that may begin where the match does, the match itself first.
+
+    A row of digits may hold a card or phone number and, after a space, other figures.
+    """
+    value = match[0]
+    yield match.lastgroup, value
+    if match.lastgroup == "card":
+        while " " in value:
+            value = value.rpartition(" ")[0]
+            yield "card", value
+        if short := SHORT_NUMBER.match(match.string, match.start()):
+            yield short.lastgroup, short[0]
+
+
 def pseudonymise(text: str, permuter: Permuter) -> tuple[str, Counter]:
     """The text with all private values replaced, and how many of each kind were."""
     counts: Counter = Counter()
-
-    def swap(match: re.Match) -> str:
-        new = permuter.replace(match.lastgroup, match[0])
-        if new is None:
-            return match[0]
-        counts[match.lastgroup.removesuffix("_abroad")] += 1
-        return new
-
-    return PRIVATE.sub(swap, text), counts
+    parts, copied, at = [], 0, 0
+    while match := PRIVATE.search(text, at):
+        for kind, value in readings(match):
+            new = permuter.replace(kind, value)
+            if new is not None:
+                counts[kind.removesuffix("_abroad")] += 1
+                parts += [text[copied:match.start()], new]
+                copied = at = match.start() + len(value)
+                break
+        else:
+            # A private value may still begin at a later group of the row.
+            at = match.start() + len(match[0].partition(" ")[0])
+    return "".join([*parts, text[copied:]]), counts
 
 
 def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:

@@ -116,6 +116,24 @@ def test_secrets_are_found_after_key_words_in_any_case(text):
     assert value not in new and counts == {"secret": 1}
 
 
+@pytest.mark.parametrize("text", [
+    "4111111111111112", "4111 1111 1111 1112", "10 20 30 40 50 60 70", "10 20 30 40 50 60 71", "5 10 15 20 25 30 35 40 45"])
+def test_numbers_that_are_no_cards_stay(text):
+    """Made-up numbers with a wrong check digit, and rows of small figures, one of which has a right one."""
+    assert pseudonyms.pseudonymise(f"see {text} now", pseudonyms.Permuter(b"key")) == (f"see {text} now", {})
+
+
+@pytest.mark.parametrize(("text", "value", "kind"), [
+    ("12 4111 1111 1111 1111 35", "4111 1111 1111 1111", "card"), ("4111-1111-1111-1111 7 8", "4111-1111-1111-1111", "card"),
+    ("555-123-4567 20215", "555-123-4567", "phone"), ("20215 555 123 4567", "555 123 4567", "phone"),
+    ("123-45-6789 20215", "123-45-6789", "ssn")])
+def test_private_numbers_beside_figures_are_found(text, value, kind):
+    """The numbers are made up for the test."""
+    new, counts = pseudonyms.pseudonymise(text, pseudonyms.Permuter(b"key"))
+    before, after = text.split(value)
+    assert new.startswith(before) and new.endswith(after) and value not in new and counts == {kind: 1}
+
+
 def test_permutation_is_one_to_one():
     permuter = pseudonyms.Permuter(b"key")
     assert sorted(permuter.permute(i, 1000, "kind") for i in range(1000)) == list(range(1000))
