@@ -64,11 +64,12 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit(documents: list[np.ndarray], toxic: np.ndarray, size: int = 4, epochs: int = 12, rate: float = 0.03,
-        decay: float = 1e-3, least: int = 5, most: float = 0.1, seed: int = 5) -> Machine:
+        decay: float = 1e-3, least: int = 5, seed: int = 5) -> Machine:
     """Fit a machine to term sets and 0/1 labels by batched gradient steps with adaptive rates.
 
-    Terms in fewer than ``least`` documents, or in more than the share
-    ``most`` of them, are left out.  With labels of one kind only, the machine
+    Terms in fewer than ``least`` documents are left out.  Frequent ones stay,
+    as they may be insults or names of groups; the decay keeps the weights of
+    those that tell nothing small.  With labels of one kind only, the machine
     knows no terms and gives every text the share of toxic labels.
     """
     share = float(np.clip(toxic.mean(), 1e-3, 1 - 1e-3)) if len(toxic) else 1e-3
@@ -77,7 +78,7 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, size: int = 4, epochs: i
     if not len(toxic) or toxic.min() == toxic.max():
         return none
     terms, counts = np.unique(np.concatenate(documents), return_counts=True)
-    terms = terms[(counts >= least) & (counts <= max(least, most * len(documents)))]
+    terms = terms[counts >= least]
     if not len(terms):
         return none
     places = [find_terms(terms, document) for document in documents]

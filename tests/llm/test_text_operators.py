@@ -86,7 +86,19 @@ def test_machine_learns_a_pair_of_terms():
     terms = [np.unique(np.concatenate([np.flatnonzero(chance.random(2) < 0.5), chance.integers(2, 60, 5)])).astype(np.uint64)
              for _ in range(1500)]
     toxic = np.array([float(0 in t and 1 in t) for t in terms])
-    machine = toxicity.fit(terms, toxic, most=1.0, epochs=20)
+    machine = toxicity.fit(terms, toxic, epochs=20)
+    known = [toxicity.find_terms(machine.terms, t) for t in terms]
+    scores = np.array([toxicity.raw_scores(machine, k, np.zeros(1, int))[0][0] for k in known])
+    assert ((scores > 0) == toxic).mean() > 0.97
+
+
+def test_machine_learns_frequent_terms():
+    """Half of the made-up documents are toxic, each by one of three frequent terms; another frequent term tells nothing."""
+    chance = np.random.default_rng(6)
+    toxic = (np.arange(1200) % 2).astype(float)
+    terms = [np.unique(np.concatenate([[0], chance.integers(1, 4, 1) if label else [], chance.integers(10, 200, 5)])).astype(np.uint64)
+             for label in toxic]
+    machine = toxicity.fit(terms, toxic)
     known = [toxicity.find_terms(machine.terms, t) for t in terms]
     scores = np.array([toxicity.raw_scores(machine, k, np.zeros(1, int))[0][0] for k in known])
     assert ((scores > 0) == toxic).mean() > 0.97
