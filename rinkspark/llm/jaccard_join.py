@@ -99,7 +99,8 @@ def wanted_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 [pa.array(map(set_id, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
                 names=["set_id", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(sized(wanted.select("doc_id").distinct()), "doc_id")
+    ids = wanted.select(F.col("doc_id").alias("wanted_id")).distinct()
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(sized(ids), F.col("doc_id").eqNullSafe(F.col("wanted_id")))
     return texts.select("text").mapInArrow(build, "set_id long, shingles binary").dropDuplicates(["set_id"])
 
 

@@ -27,6 +27,9 @@ def docs(spark):
                 near[chance.randrange(len(near))] = "changed"
             rows.append((100 + 10 * i + copy, " ".join(near), "en", "web", "y"))
     rows += [(7, None, None, None, None), (8, "", "en", "web", "x"), rows[0], rows[0], (None, "one two three", "en", "web", "x")]
+    longest = max((r[1] or "" for r in rows), key=len)
+    alone = " ".join(f"alone{i}" for i in range(60))
+    rows += [(None, text, "en", "web", "x") for text in (longest + " changed", alone, alone + " changed")]
     return spark.createDataFrame(rows, SCHEMA).cache()
 
 
