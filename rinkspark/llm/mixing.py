@@ -49,7 +49,8 @@ def fill(sources: DataFrame, max_epochs: float = 3.0, budget: float | None = Non
 
     Adds ``target``.  Sources are lined up by the water level at which each is
     full; the level that spends the budget follows from running sums over that
-    line.  ``budget`` defaults to all words.  Sources without weight get 0.
+    line.  ``budget`` defaults to all words.  If all caps together do not
+    exceed it, every source gets its cap.  Sources without weight get 0.
     """
     line = Window.orderBy("full_at", "source_key")
     all_rows = Window.partitionBy()
@@ -64,7 +65,8 @@ def fill(sources: DataFrame, max_epochs: float = 3.0, budget: float | None = Non
     level = F.max(F.when(F.col("level") < F.col("full_at"), F.col("level"))).over(all_rows)
     return leveled.select(
         "source_key", "source_size",
-        F.coalesce(F.least("cap", F.greatest(level, F.lit(0.0)) * F.col("weight")), "cap").alias("target"))
+        F.when(level.isNull(), F.col("cap"))
+        .otherwise(F.least("cap", F.greatest(level, F.lit(0.0)) * F.col("weight"))).alias("target"))
 
 
 def mixing_plan(measured: DataFrame, weights: DataFrame, max_epochs: float = 3.0) -> DataFrame:

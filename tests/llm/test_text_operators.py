@@ -83,6 +83,12 @@ def test_mix_reaches_targets(docs):
         assert abs(rows.taken.sum() - target) <= 3
 
 
+def test_small_weighted_sources_are_filled_to_their_caps(spark):
+    sources = spark.createDataFrame([("=a", 10, 1.0), ("=b", 20, 2.0), ("=c", 1000, None)],
+                                    "source_key string, source_size long, weight double")
+    assert {r.source_key: r.target for r in mixing.fill(sources).collect()} == {"=a": 30, "=b": 60, "=c": 0}
+
+
 def test_machine_learns_a_pair_of_terms():
     """Only documents with both terms are toxic, which no sum of single weights can tell from one very frequent term."""
     chance = np.random.default_rng(2)
