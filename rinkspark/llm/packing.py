@@ -8,7 +8,6 @@ Batches of equal shape come from sequences of equal length (``bucket``).
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
 
@@ -17,12 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rinkspark.llm.tokens import Encoder
 from rinkspark.session import ship_package
 
-#: How the byte-level vocabulary splits text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_TEXT = "<|endoftext|>"
-
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -33,40 +29,33 @@ def piece_lengths(tokens: int, longest: int) -> list[int]:
     return lengths + [1 << bit for bit in range(rest.bit_length() - 1, -1, -1) if rest >> bit & 1]
 
 
-def make_encoder(ranks_file: bytes):
-    """An encoder for a rank file (base64 token and id on each line); its end-of-text string is one token."""
-    import tiktoken
-
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={END_TEXT: len(ranks)})
-
-
-def pack_documents(docs: DataFrame, ranks_path: str, longest: int = 2048, end_id: int = 1) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048, end_id: int = 1) -> DataFrame:
     """Cut the token ids of every document into pieces that are sequences of their own.
 
-    ``ranks_path`` is a byte-level BPE rank file readable by the driver.  Each
+    ``tokenizer_path`` is a tokenizer's JSON file, readable by the driver.  Each
     document ends with ``end_id``, so a null or empty text gives one piece of
     one token.  Returns, per piece: doc_id, start (ids before it in its
     document), length, doc_tokens, ids (little-endian unsigned 32-bit
     integers), bucket (the length's power of two), sequence_id and offset,
-    which is 0.  Repeated rows are packed each for itself.  ``longest`` must
-    be a power of two.
+    which is 0.  Sequences of equal length stand together, in runs from about
+    16 MB of ids, so batches of one shape are read in one go.  Repeated rows
+    are packed each for itself; an empty table gives no rows; further columns
+    are ignored.  ``longest`` must be a power of two.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
     spark = docs.sparkSession
     ship_package(spark)
-    with open(ranks_path, "rb") as file:
-        ranks_file = spark.sparkContext.broadcast(file.read())
+    with open(tokenizer_path, encoding="utf-8") as file:
+        tokenizer = spark.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = make_encoder(ranks_file.value)
+        encoder = Encoder(tokenizer.value)
         for batch in batches:
             rows: list[tuple] = []
             size = 0
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
+                ids = np.append(ids, end_id)
                 data, start = ids.astype("<u4").tobytes(), 0
                 for length in piece_lengths(len(ids), longest):
                     rows.append((doc_id, start, length, len(ids), data[4 * start:4 * (start + length)]))
@@ -84,6 +73,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, longest: int = 2048, end_id
 
 
 def piece_batch(rows: list[tuple]) -> pa.RecordBatch:
+    """The pieces as an Arrow batch, those of equal length side by side."""
+    rows.sort(key=lambda row: row[2], reverse=True)
     doc_id, start, length, doc_tokens, ids = zip(*rows, strict=True)
     return pa.record_batch(
         [pa.array(doc_id, pa.int64()), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
@@ -94,9 +85,10 @@ def piece_batch(rows: list[tuple]) -> pa.RecordBatch:
 def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens; token ids are returned as a checksum.
 
-    ``tokenizer_dir`` holds the rank file and defaults to TOKENIZER_DIR.
+    ``tokenizer_dir`` holds the tokenizer file and defaults to TOKENIZER_DIR.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return pack_documents(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pack_documents(docs, os.path.join(folder, "byte_bpe_50k.json")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
+        "bucket")
