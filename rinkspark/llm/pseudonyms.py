@@ -14,17 +14,21 @@ import datetime
 import hashlib
 import math
 import re
+import secrets
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkspark.session import ship_package
+from rinkspark.session import shared_dir, ship_package
 
 ROUNDS = 10
+#: Longer strings are permuted symbol by symbol; up to here, their values fit the size limit of ``permute``.
+LONG = 24
 DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
@@ -48,28 +52,48 @@ SHORT_NUMBER = re.compile(SHORT_NUMBERS, re.VERBOSE | re.ASCII)
 
 
 class Permuter:
-    """Keyed permutations of values within their formats."""
+    """Keyed permutations of values within their formats; with ``undo``, the inverse permutations."""
 
-    def __init__(self, key: bytes):
+    def __init__(self, key: bytes, undo: bool = False):
         self.key = hashlib.blake2b(key, digest_size=32).digest()
-        self.replace = lru_cache(maxsize=1 << 16)(self.replace_value)
+        self.rounds, self.undo = range(ROUNDS)[::-1 if undo else 1], undo
+        self.replace_short = lru_cache(maxsize=1 << 16)(self.replace_value)
 
     def permute(self, value: int, size: int, kind: str) -> int:
-        """Permute 0 .. size - 1 by a Feistel network over two halves, repeated until it lands below ``size``."""
+        """Permute 0 .. size - 1 by a Feistel network over two halves, repeated until it lands below ``size``.
+
+        ``size`` is at most 2 ** 128."""
         half = math.isqrt(size - 1) + 1
         while True:
             left, right = divmod(value, half)
-            for round_ in range(ROUNDS):
-                message = f"{kind}/{size}/{round_}/{right}".encode()
+            for round_ in self.rounds:
+                message = f"{kind}/{size}/{round_}/{left if self.undo else right}".encode()
                 mixed = int.from_bytes(hashlib.blake2b(message, key=self.key, digest_size=16).digest())
-                left, right = right, (left + mixed) % half
+                left, right = ((right - mixed) % half, left) if self.undo else (right, (left + mixed) % half)
             value = left * half + right
             if value < size:
                 return value
 
+    def permute_long(self, values: np.ndarray, base: int, kind: str) -> np.ndarray:
+        """Permute sequences of numbers below ``base``: each round adds to one half numbers drawn from all of the other."""
+        halves = [values[::2].copy(), values[1::2].copy()]
+        for round_ in self.rounds:
+            changed, other = halves[round_ % 2], halves[1 - round_ % 2]
+            message = self.key + f"{kind}/{base}/{len(values)}/{round_}/".encode() + other.astype(np.uint8).tobytes()
+            drawn = np.frombuffer(hashlib.shake_256(message).digest(8 * len(changed)), "<u8") % base
+            changed += -drawn.astype(np.int64) if self.undo else drawn.astype(np.int64)
+            changed %= base
+        values = values.copy()
+        values[::2], values[1::2] = halves
+        return values
+
     def symbols(self, text: str, alphabet: str, kind: str) -> str:
         """Permute a string over an alphabet within its length."""
-        value, base = 0, len(alphabet)
+        base = len(alphabet)
+        if len(text) > LONG:
+            values = np.array(list(map(alphabet.index, text)), dtype=np.int64)
+            return "".join(map(alphabet.__getitem__, self.permute_long(values, base, kind).tolist()))
+        value = 0
         for symbol in text:
             value = value * base + alphabet.index(symbol)
         value = self.permute(value, base ** len(text), kind) if text else 0
@@ -85,8 +109,11 @@ class Permuter:
             text = refill(text, self.symbols("".join(c for c in text if c in alphabet), alphabet, kind), alphabet)
         return text
 
-    def replace_value(self, kind: str, text: str) -> str | None:
+    def replace(self, kind: str, text: str) -> str | None:
         """The pseudonym of a found value, or None if it is not valid for its kind."""
+        return self.replace_short(kind, text) if len(text) <= 100 else self.replace_value(kind, text)
+
+    def replace_value(self, kind: str, text: str) -> str | None:
         return FORMATS[kind](self, text)
 
 
@@ -206,7 +233,9 @@ def pseudonymise(text: str, permuter: Permuter) -> tuple[str, Counter]:
 def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     """Replace private values in ``text``; all columns stay, in the struct ``row``, beside ``replaced``.
 
-    ``replaced`` maps kinds to numbers of replaced values.  Null texts stay null.
+    ``replaced`` maps kinds to numbers of replaced values.  Null texts stay
+    null, empty ones empty.  Values and texts may have any length.  Repeated
+    rows get the same pseudonyms; an empty table gives no rows.
     """
     ship_package(docs.sparkSession)
 
@@ -236,8 +265,22 @@ KEY_SETTING = "spark.rinkspark.pseudonymKey"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret key from the session's settings; without one, pseudonyms can be undone by any reader of this code."""
-    return spark.conf.get(KEY_SETTING, "rinkspark")
+    """The secret key: the session's setting, or a random one that is kept in the shared folder for later runs.
+
+    Whoever can read the key can undo the pseudonyms."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if key:
+        return key
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/pseudonym-key")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        file = files.create(path, False)
+        file.writeUTF(secrets.token_hex(32))
+        file.close()
+    file = files.open(path)
+    key = file.readUTF()
+    file.close()
+    return key
 
 
 def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
