@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkspark.llm.store import sized, written
+from rinkspark.llm.store import BROADCAST_ROWS, sized, written
 from rinkspark.llm.text import mix, shingle_sets
 from rinkspark.session import ship_package
 
@@ -69,24 +69,45 @@ def block_keys(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray
     return groups
 
 
-def index_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, set_id and its groups of index keys."""
+def index_sets(docs: DataFrame, width: int) -> DataFrame:
+    """Per document: doc_id, n_shingles and set_id."""
     ship_package(docs.sparkSession)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, keys = [], [], []
-            for shingles in shingle_sets(batch.column(1), width):
-                sizes.append(len(shingles))
+            sets = [(len(shingles), set_id(shingles)) for shingles in shingle_sets(batch.column(1), width)]
+            sizes, ids = zip(*sets, strict=True) if sets else ((), ())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())],
+                                             names=["doc_id", "n_shingles", "set_id"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(index, "doc_id long, n_shingles long, set_id long")
+
+
+def key_lists(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """One row per index key of every text: set_id, group, shares and key.
+
+    Keys outweigh the texts that they come from, so they are made anew for each use rather than stored."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys = [], []
+            for shingles in shingle_sets(batch.column(0), width):
                 ids.append(set_id(shingles))
                 keys.append([{"shares": shares, "keys": group.view(np.int64)}
                              for shares, group in block_keys(shingles, percent)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(keys, KEYS_TYPE)], names=["doc_id", "n_shingles", "set_id", "groups"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys, KEYS_TYPE)], names=["set_id", "groups"])
+
+    return (docs.select("text").mapInArrow(index, "set_id long, groups array<struct<shares:long,keys:array<long>>>")
+            .select("set_id", F.posexplode("groups").alias("group", "g"))
+            .select("set_id", "group", "g.shares", F.explode("g.keys").alias("key")))
+
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        index, "doc_id long, n_shingles long, set_id long, groups array<struct<shares:long,keys:array<long>>>")
+def one_per_set(docs: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The documents without most repeated sets, if the list of spare ids is small enough to go to every task."""
+    first = indexed.groupBy("set_id").agg(F.min("doc_id").alias("first"))
+    spare = written(indexed.join(first, "set_id").groupBy("doc_id").agg(F.every(F.col("doc_id") != F.col("first")).alias("spare"))
+                    .where("spare").select("doc_id"), "spare-ids")
+    return docs.join(F.broadcast(spare), "doc_id", "left_anti") if spare.count() <= BROADCAST_ROWS else docs
 
 
 def wanted_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -207,11 +228,10 @@ def components(links: DataFrame) -> DataFrame:
 
 def similarity_links(docs: DataFrame, indexed: DataFrame, width: int, percent: int) -> DataFrame:
     """Components (node, component) of the similarity graph over distinct sets, by set id."""
-    lists = indexed.select("set_id", F.posexplode("groups").alias("group", "g")).select(
-        "set_id", "group", "g.shares", F.explode("g.keys").alias("key"))
-    shared = (lists.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("rows"))
-              .where("low < high").select("key", "rows"))
-    by_set = (lists.join(sized(written(shared, "shared-blocks")), "key").groupBy("set_id", "group", "shares")
+    lists = key_lists(one_per_set(docs, indexed), width, percent)
+    shared = written(lists.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1"), "shared-blocks")
+    # Many keys are shared, so this is a shuffled join at every size.
+    by_set = (lists.join(shared.hint("merge"), "key").groupBy("set_id", "group", "shares")
               .agg(F.sort_array(F.collect_set(F.struct("rows", "key")), asc=False).alias("keys")))
     rare = written(by_set.where("size(keys) >= shares").select(
         "set_id", F.explode(F.expr("slice(keys, int(shares), size(keys))")).alias("k")).select("set_id", "k.key"), "rare-blocks")
@@ -233,7 +253,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     own id.  Repeated rows are documents of their own with equal texts.
     Linked documents share ``group_id``, also where ids repeat or are null.
     """
-    indexed = written(index_sets(docs, width, percent), "shingle-index")
+    indexed = written(index_sets(docs, width), "shingle-index")
     filled = indexed.where("n_shingles > 0")
     groups = similarity_links(docs, filled, width, percent)
     roots = groups.select(F.col("component").alias("node"), "component").distinct()
@@ -243,7 +263,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     lowest = placed.groupBy("group_id").agg(F.min("lowest").alias("component_id"), F.sum("copies").alias("together"))
     linked = written(placed.join(lowest.where("together > 1"), "group_id")
                      .select("set_id", "group_id", "component_id"), "groups")
-    return indexed.drop("groups").join(sized(linked), "set_id", "left").select(
+    return indexed.join(sized(linked), "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         "set_id", F.coalesce("group_id", "set_id").alias("group_id"))
 
