@@ -8,6 +8,7 @@ result equals that of tokenizing whole texts, in a fraction of the time.
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterator, Sequence
 from itertools import chain
@@ -20,6 +21,8 @@ from rinkspark.llm.text import SPACES, byte_class, pieces
 
 #: Remembered pieces per worker, and their greatest length.
 REMEMBERED, REMEMBERED_LETTERS = 200_000, 40
+#: Pieces that are tokenized in one call, which bounds memory.
+BLOCK_PIECES = 5_000
 
 #: ASCII bytes that no tokenizer takes for white space.
 _PRINTED = byte_class((0x21, 0x7E))
@@ -31,6 +34,8 @@ class Encoder:
     """Tokenizes columns of texts by a tokenizer given as JSON text.  Names of special tokens in a text are ordinary text."""
 
     def __init__(self, tokenizer_json: str):
+        # Spark already runs a worker per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -43,11 +48,13 @@ class Encoder:
         new = [i for i, known in enumerate(ids) if known is None]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        for i, encoded in zip(new, self.tokenizer.encode_batch_fast([found[i] for i in new], add_special_tokens=False),
-                              strict=True):
-            ids[i] = encoded.ids
-            if often[i] and len(found[i]) <= REMEMBERED_LETTERS:
-                self.known[found[i]] = array("I", ids[i])
+        for start in range(0, len(new), BLOCK_PIECES):
+            block = new[start:start + BLOCK_PIECES]
+            encodings = self.tokenizer.encode_batch_fast([found[i] for i in block], add_special_tokens=False)
+            for i, encoded in zip(block, encodings, strict=True):
+                ids[i] = array("I", encoded.ids)
+                if often[i] and len(found[i]) <= REMEMBERED_LETTERS:
+                    self.known[found[i]] = ids[i]
         return ids
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
