@@ -100,6 +100,11 @@ def season_week_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schedule.season_weeks(seasons)
 
 
+def schedule_field_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed schedule document, the defaults it needs, required fields it lacks and whether a load accepts it."""
+    return schedule.field_report(_t(spark, tables_dir, "schedule_docs"))
+
+
 def roster_skaters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Skater rows of the team rosters, one per player, season and team."""
     return people.roster_skaters(_t(spark, tables_dir, "team_rosters"))

@@ -24,10 +24,6 @@ from rinkspark.warehouse import Warehouse, new_version_id
 FIXED_SCHEDULE_COLUMNS = ["season", "game_type", "game_date", "home_team_id", "home_abbrev",
                           "away_team_id", "away_abbrev"]
 UPDATED_SCHEDULE_COLUMNS = ["game_state", "start_utc", "fetched_at"]
-#: A listing without one of these fails its load.
-REQUIRED_LISTING_COLUMNS = ["game_id", "season", "game_type", "start_text", "home_team_id", "home_abbrev",
-                            "away_team_id", "away_abbrev"]
-
 _ARRIVAL = T.StructType([
     T.StructField("batch", T.IntegerType()),
     T.StructField("landed_at", T.TimestampNTZType()),
@@ -72,14 +68,10 @@ def merge_schedule(stored: DataFrame, new_listings: DataFrame, clock: Column | N
                  F.lit(None).cast("string").alias("file_name"), F.lit(0).alias("day_pos"),
                  F.lit(0).alias("game_pos")).cast(_ARRIVAL).alias("arrival"),
         *[f.name for f in schemas.SCHEDULE.fields])
-    absent = F.concat_ws(", ", *[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_LISTING_COLUMNS])
-    new = new_listings.select(
+    new = schedule.complete_listings(new_listings).select(
         F.struct(F.lit(1).alias("batch"), F.col("arrival.landed_at"), F.col("arrival.file_name"),
                  F.col("arrival.day_pos"), F.col("arrival.game_pos")).cast(_ARRIVAL).alias("arrival"),
-        F.when(absent != "", F.raise_error(F.concat(
-            F.lit("schedule listing in "), F.col("file_name"), F.lit(" lacks "), absent)))
-        .otherwise(F.col("game_id")).alias("game_id"),
-        *FIXED_SCHEDULE_COLUMNS, "game_state", "start_utc", _clock(clock).alias("fetched_at"))
+        "game_id", *FIXED_SCHEDULE_COLUMNS, "game_state", "start_utc", _clock(clock).alias("fetched_at"))
     merged = first_last_by(old.unionByName(new), ["game_id"], "arrival",
                            FIXED_SCHEDULE_COLUMNS, UPDATED_SCHEDULE_COLUMNS)
     return merged.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SCHEDULE.fields])
@@ -147,15 +139,24 @@ def load_shots(wh: Warehouse, feed: DataFrame, clock: Column | None = None,
     that must be emptied even if they yield no row.  Returns the manifest
     rows of this load.
     """
+    return store_shots(wh, shots.conform(feed).withColumn("fault", F.lit(None).cast("string")), clock, files)
+
+
+def store_shots(wh: Warehouse, conformed: DataFrame, clock: Column | None = None,
+                files: list[str] | None = None) -> DataFrame:
+    """:func:`load_shots` for conformed rows with a ``fault``.
+
+    A file with a faulty row fails as a whole: the manifest leaves it out, so
+    its earlier rows stay current, and :func:`failed_shot_files` lists it."""
     wh.bootstrap(schemas.RAW_TABLES)
-    spark = feed.sparkSession
+    spark = conformed.sparkSession
     load_id = new_version_id()
-    conformed = shots.conform(feed)
     ok = F.coalesce(F.col("season") == F.col("file_season"), F.lit(False))
     rows = conformed.select(
         *[c for c in shots.LOADED_COLUMNS if c not in ("season", "source_file")],
         _clock(clock).alias("fetched_at"),
-        F.when(ok, F.lit("loaded")).otherwise(F.lit("quarantined")).alias("status"),
+        F.when(F.col("fault").isNotNull(), F.concat(F.lit("faulty "), F.col("fault")))
+        .when(ok, F.lit("loaded")).otherwise(F.lit("quarantined")).alias("status"),
         F.when(ok, F.col("season")).otherwise(F.col("file_season")).alias("season"),
         F.col("season").alias("row_season"), "source_file")
     wh.append_load(SHOTS_TABLE, rows.drop("row_season"), load_id, ["status", "season", "source_file"])
@@ -164,9 +165,13 @@ def load_shots(wh: Warehouse, feed: DataFrame, clock: Column | None = None,
     written = spark.read.schema(load_schema).parquet(f"{wh.table_path(SHOTS_TABLE)}/load_id={load_id}")
     counts = written.groupBy("source_file").agg(
         F.sum(F.when(F.col("status") == "loaded", 1).otherwise(0)).cast("bigint").alias("rows_loaded"),
-        F.sum(F.when(F.col("status") == "quarantined", 1).otherwise(0)).cast("bigint").alias("rows_quarantined"))
+        F.sum(F.when(F.col("status") == "quarantined", 1).otherwise(0)).cast("bigint").alias("rows_quarantined"),
+        F.min(F.when(F.startswith("status", F.lit("faulty")), F.substring("status", 8, 1000))).alias("fault"))
+    faults = counts.where("fault is not null").select("source_file", "fault")
+    add_failed_files(wh, faults, load_id)
+    counts = counts.where("fault is null").drop("fault")
     if files:
-        named = spark.createDataFrame([(f,) for f in files], "source_file string")
+        named = spark.createDataFrame([(f,) for f in files], "source_file string").join(faults, "source_file", "left_anti")
         counts = named.join(counts, "source_file", "full").fillna(0, ["rows_loaded", "rows_quarantined"])
     manifest = counts.select("source_file", file_season("source_file").alias("season"),
                              "rows_loaded", "rows_quarantined")
@@ -176,6 +181,49 @@ def load_shots(wh: Warehouse, feed: DataFrame, clock: Column | None = None,
         f"{wh.table_path(SHOTS_MANIFEST)}/load_id={load_id}")
 
 
+FAILED_FILES = "raw.shot_files_failed"
+
+
+def add_failed_files(wh: Warehouse, faults: DataFrame, load_id: str) -> None:
+    """Note files (source_file, fault) that a load could not take."""
+    if not faults.isEmpty():
+        faults.write.mode("append").parquet(f"{wh.table_path(FAILED_FILES)}/load_id={load_id}")
+
+
+def failed_shot_files(wh: Warehouse) -> DataFrame:
+    """Files whose last load failed: source_file and the column that is missing or holds a bad value."""
+    base = wh.table_path(FAILED_FILES)
+    if not wh._exists(base):
+        return wh.spark.createDataFrame([], "source_file string, fault string")
+    last = wh.spark.read.schema("source_file string, fault string, load_id string").parquet(base).groupBy(
+        "source_file").agg(F.max_by("fault", "load_id").alias("fault"), F.max("load_id").alias("failed_id"))
+    current = shot_manifest(wh).select("source_file", "load_id")
+    return last.join(current, "source_file", "left").where("load_id is null or load_id < failed_id").select(
+        "source_file", "fault")
+
+
+def load_shot_csv(wh: Warehouse, folder: str, clock: Column | None = None) -> DataFrame:
+    """Load all headed CSV shot files below a folder, replacing each file's earlier rows.
+
+    Columns are bound by name, in whatever order a file has them.  A file that
+    lacks a bound column, or has a value that does not fit, is not loaded and
+    keeps its earlier rows; the others load.  Returns the rows now present per
+    file of the folder, with the fault of those that failed."""
+    headers = shots.csv_files(wh.spark, folder)
+    lacking = {name: next(c for c in shots.BOUND_NAMES if c not in header)
+               for name, header in headers.items() if not set(shots.BOUND_NAMES) <= set(header)}
+    whole = {name: header for name, header in headers.items() if name not in lacking}
+    if lacking:
+        add_failed_files(wh, wh.spark.createDataFrame(list(lacking.items()), "source_file string, fault string"),
+                         new_version_id())
+    if whole:
+        store_shots(wh, shots.conform_text(shots.read_shot_csv(wh.spark, folder, whole)), clock, list(whole))
+    present = stored_shots(wh).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    named = wh.spark.createDataFrame([(name,) for name in headers], "source_file string")
+    return (named.join(present, "source_file", "left").join(failed_shot_files(wh), "source_file", "left")
+            .select("source_file", F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"), "fault"))
+
+
 def shot_manifest(wh: Warehouse) -> DataFrame:
     """Current owner load of every shot file, with its counts."""
     spark = wh.spark

@@ -59,3 +59,19 @@ FROM f JOIN l USING (player_id, game_id)
 WHERE f.goals IS DISTINCT FROM l.goals OR f.assists IS DISTINCT FROM l.assists OR f.shots IS DISTINCT FROM l.shots
    OR f.toi_seconds IS DISTINCT FROM l.toi_seconds
 """
+
+#: Defaults needed and required fields missing per landed document.
+SCHEDULE_FIELD_RULES_SQL = with_(LISTINGS) + """,
+r AS (SELECT l.file_name, json_extract_string(g.g, '$.gameDate') IS NULL AS no_date, l.* EXCLUDE (file_name),
+             l.game_id IS NULL OR l.season IS NULL OR l.game_type IS NULL OR l.game_date IS NULL OR l.start_text IS NULL
+             OR l.home_team_id IS NULL OR l.home_abbrev IS NULL OR l.away_team_id IS NULL OR l.away_abbrev IS NULL AS lacking
+      FROM listings l JOIN games g USING (file_name, day_pos, game_pos)),
+c AS (SELECT file_name, count(*) AS n_games, count(*) FILTER (WHERE no_date AND game_date IS NOT NULL) AS dates_defaulted,
+             count(*) FILTER (WHERE raw_state IS NULL) AS states_defaulted, count(*) FILTER (WHERE lacking) AS n_missing
+      FROM r GROUP BY file_name),
+d AS (SELECT file_name, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS parsable FROM schedule_docs)
+SELECT file_name, parsable, coalesce(n_games, 0) AS n_games, coalesce(dates_defaulted, 0) AS dates_defaulted,
+       coalesce(states_defaulted, 0) AS states_defaulted, coalesce(n_missing, 0) AS n_missing,
+       parsable AND coalesce(n_missing, 0) = 0 AS accepted
+FROM d LEFT JOIN c USING (file_name)
+"""

@@ -19,6 +19,24 @@ from rinkspark.schemas import SCHEDULE_WEEK_DDL
 CALENDAR_START = (10, 1)
 CALENDAR_END = (4, 30)
 
+#: Required column of a listing -> where a document has it.  A value that is absent, null or of a wrong type is missing.
+REQUIRED_FIELDS = {
+    "game_id": "id",
+    "season": "season",
+    "game_type": "gameType",
+    "game_date": "gameDate or the day's date",
+    "start_text": "startTimeUTC",
+    "home_team_id": "homeTeam.id",
+    "home_abbrev": "homeTeam.abbrev",
+    "away_team_id": "awayTeam.id",
+    "away_abbrev": "awayTeam.abbrev",
+}
+#: Column of a listing that has a default -> condition under which the default is used.
+DEFAULTED = {
+    "dates_defaulted": "no_game_date AND game_date IS NOT NULL",
+    "states_defaulted": "raw_state IS NULL",
+}
+
 
 def _parsed(body: Column) -> Column:
     return F.try_parse_json(body)
@@ -69,7 +87,8 @@ def flatten_listings(good_docs: DataFrame) -> DataFrame:
         F.col("g.id").alias("game_id"),
         F.col("g.season").alias("season"),
         F.col("g.gameType").alias("game_type"),
-        F.to_date(F.coalesce(F.col("g.gameDate"), F.col("day_date"))).alias("game_date"),
+        F.coalesce(F.col("g.gameDate"), F.col("day_date")).try_cast("date").alias("game_date"),
+        F.col("g.gameDate").isNull().alias("no_game_date"),
         start.alias("start_utc"),
         F.col("g.startTimeUTC").alias("start_text"),
         F.col("g.homeTeam.id").alias("home_team_id"),
@@ -89,6 +108,33 @@ def listings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flatten_listings(good), bad
 
 
+def missing_fields() -> Column:
+    """Names of the required fields that a listing lacks, '' if it has all."""
+    return F.concat_ws(", ", *[F.when(F.col(column).isNull(), F.lit(field)) for column, field in REQUIRED_FIELDS.items()])
+
+
+def complete_listings(listing_rows: DataFrame) -> DataFrame:
+    """The listings, for a load: reading them fails at one that lacks a required field, naming file and field."""
+    missing = missing_fields()
+    fault = F.raise_error(F.concat(F.lit("schedule listing in "), F.col("file_name"), F.lit(" lacks "), missing))
+    return listing_rows.withColumn("game_id", F.when(missing != "", fault.cast("bigint")).otherwise(F.col("game_id")))
+
+
+def field_report(docs: DataFrame) -> DataFrame:
+    """Per document, whether a load would accept it: defaults it needs and listings that lack a required field.
+
+    A document that does not parse has no listings and is not accepted; a load
+    sets it aside.  A listing counts once however many fields it lacks."""
+    listing_rows, _ = listings(docs)
+    counts = listing_rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_games"), *[F.count_if(F.expr(rule)).alias(name) for name, rule in DEFAULTED.items()],
+        F.count_if(missing_fields() != "").alias("n_missing"))
+    files = docs.select("file_name", F.coalesce(is_json_object(F.col("body")), F.lit(False)).alias("parsable"))
+    numbers = ["n_games", *DEFAULTED, "n_missing"]
+    return (files.join(counts, "file_name", "left").fillna(0, numbers)
+            .select("file_name", "parsable", *numbers, (F.col("parsable") & (F.col("n_missing") == 0)).alias("accepted")))
+
+
 def week_of_file(file_name: Column | str) -> Column:
     """The week date named after 'week=' in a landed file name."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name

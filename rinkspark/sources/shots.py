@@ -10,6 +10,7 @@ import csv
 import io
 import zipfile
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -71,29 +72,86 @@ def feed_in_season(shot_rows: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------- CSV files
-def read_shot_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read headed shot CSV files binding the bound columns by header name.
+BOUND_NAMES = [src for src, _, _ in BOUND_COLUMNS]
 
-    Each file is read on its own with all columns as text, so files whose
-    columns come in different orders cannot be misread.  A file lacking a
-    bound column fails the read.  The result has the feed's bound column
-    names plus ``source_file`` (the file path).
+
+def conform_text(feed: DataFrame) -> DataFrame:
+    """:func:`conform` for feed columns that are still text, with each row's ``fault``.
+
+    ``fault`` names the first column whose text its type cannot take, or says
+    that the row was ``broken``; it is null for a good row.  Whole numbers may
+    be written with a zero fraction."""
+    cols, faults = [], [F.when(F.col("broken"), F.lit("number of fields"))]
+    for src, dst, typ in BOUND_COLUMNS:
+        text = F.col(src)
+        if typ == "string":
+            cols.append(text.alias(dst))
+            continue
+        value = text.try_cast(typ)
+        if typ != "double":
+            number = text.try_cast("decimal(38,6)")
+            value = F.when(number == F.floor(number), number.try_cast(typ))
+        cols.append(value.alias(dst))
+        faults.append(F.when(text.isNotNull() & value.isNull(), F.lit(src)))
+    return feed.select(*cols, "source_file", file_season("source_file").alias("file_season"),
+                       F.coalesce(*faults).alias("fault"))
+
+
+def _open_folder(spark: SparkSession, folder: str):
+    """A folder's file system, its Hadoop path, and its plain path with a slash at the end."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files, root, files.makeQualified(root).toUri().getPath().rstrip("/") + "/"
+
+
+def csv_files(spark: SparkSession, folder: str, suffix: str = ".csv") -> dict[str, list[str]]:
+    """The CSV files below a folder: name relative to the folder -> column names of its header.
+
+    Only the first line of each file is read."""
+    jvm = spark.sparkContext._jvm
+    files, root, base = _open_folder(spark, folder)
+    found, listing = {}, files.listFiles(root, True)
+    while listing.hasNext():
+        path = listing.next().getPath()
+        name = path.toUri().getPath()[len(base):]
+        if not name.endswith(suffix) or any(part.startswith(("_", ".")) for part in name.split("/")):
+            continue
+        stream = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(files.open(path), "UTF-8"))
+        line = stream.readLine()
+        stream.close()
+        found[name] = next(csv.reader([(line or "").removeprefix("\ufeff")]), [])
+    return found
+
+
+def read_shot_csv(spark: SparkSession, folder: str, headers: dict[str, list[str]]) -> DataFrame:
+    """Rows of headed CSV files below a folder, the bound columns as text, with their ``source_file``.
+
+    ``headers`` has the files to read, as :func:`csv_files` gives them.  Files
+    with the same columns in the same order are one scan, so there are as many
+    scans as there are kinds of header.  An empty field is null, a quoted
+    empty one is empty text; all other text stays as it is.  A row with too
+    few or too many fields has ``broken`` set.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    frames = []
-    for path in paths:
-        df = (spark.read.option("header", True).option("mode", "FAILFAST")
-              .option("enforceSchema", False).csv(path))
-        missing = [src for src, _, _ in BOUND_COLUMNS if src not in df.columns]
-        if missing:
-            raise ValueError(f"{path}: missing bound columns {missing}")
-        frames.append(df.select(*[F.col(src) for src, _, _ in BOUND_COLUMNS])
-                      .withColumn("source_file", F.lit(path)))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    kinds: dict[tuple, list[str]] = {}
+    for name, header in headers.items():
+        kinds.setdefault(tuple(header), []).append(name)
+    base = F.lit(_open_folder(spark, folder)[2])
+    scans = []
+    for header, names in kinds.items():
+        # Columns are bound by place within one kind of header; names outside the bound ones may repeat.
+        columns = [c if c in BOUND_NAMES else f"other_{i}" for i, c in enumerate(header)]
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "broken"]])
+        # The reader puts the null value in place of empty fields; one that no text has keeps quoted empty ones apart.
+        rows = (spark.read.schema(schema).option("nullValue", "\0").option("emptyValue", "")
+                .option("header", True).option("enforceSchema", True).option("multiLine", True).option("escape", '"')
+                .option("columnNameOfCorruptRecord", "broken")
+                .csv([f"{folder.rstrip('/')}/{name}" for name in names]))
+        # Paths in file metadata are escaped as in URLs, but a plus sign is itself.
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        scans.append(rows.select(*BOUND_NAMES, F.col("broken").isNotNull().alias("broken"),
+                                 F.substring(path, F.instr(path, base) + F.length(base), F.length(path)).alias("source_file")))
+    empty = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in BOUND_NAMES) + ", broken boolean, source_file string")
+    return reduce(DataFrame.unionByName, scans, empty)
 
 
 # ----------------------------------------------------------------- ZIP files

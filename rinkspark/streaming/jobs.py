@@ -55,7 +55,7 @@ def apply_schedule_batch(wh: Warehouse, batch: DataFrame) -> None:
     are and replaying a batch changes nothing."""
     spark = batch.sparkSession
     listing_rows, bad = schedule.listings(batch)
-    new = listing_rows.select(
+    new = schedule.complete_listings(listing_rows).select(
         "arrival", "game_id", *ingest.FIXED_SCHEDULE_COLUMNS, "game_state", "start_utc",
         F.current_timestamp().cast("timestamp_ntz").alias("fetched_at"))
     if wh.exists(LISTING_STATE):

@@ -13,7 +13,8 @@ from rinkspark import schemas
 from rinkspark.functions.rates import assert_no_negative, per_60, per_60_checked
 from rinkspark.plans import absences, ingest, injuries
 from rinkspark.session import new_run_dir
-from rinkspark.sources import schedule
+from rinkspark.sources import schedule, shots
+from rinkspark.streaming import jobs as streams
 from rinkspark.warehouse import Warehouse
 
 D = dt.date
@@ -105,8 +106,57 @@ def test_upsert_first_fixes_last_updates(spark):
     assert (r1.listings_processed, r2.listings_processed, len(two)) == (1, 1, 1)
     assert two[0].game_date == D(2024, 10, 8) and two[0].game_state == "OFF"
     ingest.load_schedule(wh, _docs(spark, [json.dumps(later)]))
-    again = wh.read("raw.schedule").drop("fetched_at").collect()
-    assert again == [r for r in wh.read("raw.schedule").drop("fetched_at").collect()] and len(again) == 1
+    assert wh.read("raw.schedule").drop("fetched_at").collect() == [r[:-1] for r in two]
+
+
+def test_listing_without_a_required_field_fails_every_load(spark):
+    good = {"gameWeek": [{"date": "2024-10-08", "games": [_game(1, date=None, state=None), _game(2)]}]}
+    undated = {"gameWeek": [{"games": [_game(3, date=None)]}]}
+    homeless = {"gameWeek": [{"date": "2024-10-09", "games": [_game(4, homeTeam={"id": 1}), _game("x", season=None)]}]}
+    docs = _docs(spark, list(map(json.dumps, (good, undated, homeless, {}))) + ['{"gameWeek": ['])
+    report = [tuple(r)[1:] for r in schedule.field_report(docs).orderBy("file_name").collect()]
+    assert report == [(True, 2, 1, 1, 0, True), (True, 1, 0, 0, 1, False), (True, 2, 0, 0, 2, False),
+                      (True, 0, 0, 0, 0, True), (False, 0, 0, 0, 0, False)]
+    loads = {"batch": ingest.load_schedule, "stream": streams.apply_schedule_batch}
+    for load in loads.values():
+        wh = _wh(spark)
+        load(wh, docs.where("file_name like '%00.json'"))
+        stored = wh.read("raw.schedule").collect()
+        assert len(stored) == 2
+        for file, field in (("01", "gameDate"), ("02", "homeTeam.abbrev")):
+            with pytest.raises(Exception, match=rf"fetched={file}.json lacks .*{field}"):
+                load(wh, docs.where(f"file_name like '%{file}.json'"))
+        assert wh.read("raw.schedule").collect() == stored
+
+
+def test_shot_csv_files_fail_alone(spark, tmp_path):
+    """Made-up shot files with columns in different orders, of which some are bad."""
+    names = [src for src, _, _ in shots.BOUND_COLUMNS]
+    row = dict(zip(names, ["1", "2024", "2024020001", " NJD", "8480002.0", "1.5", "-2", "WRIST", "0.1", "0"]))
+
+    def write(file, rows, order=names, extra="note"):
+        path = tmp_path / "L" / file
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("\n".join([",".join([*order, extra]), *[",".join([r[c] for c in order] + ['"a, ""b""\nc"']) for r in rows]])
+                        + "\n", encoding="utf-8")
+
+    def load():
+        return {r.source_file[2:]: (r.rows_loaded, r.fault) for r in ingest.load_shot_csv(wh, str(tmp_path)).collect()}
+
+    wh = _wh(spark)
+    write("shots_2024.csv", [row, row])
+    write("more_2024.csv", [dict(row, shotType='""', team="Zoë+ "), dict(row, xGoal="", season="2023")], names[::-1])
+    assert load() == {"shots_2024.csv": (2, None), "more_2024.csv": (1, None)}
+    stored = {r.source_file: r for r in ingest.stored_shots(wh).collect()}
+    assert stored["L/shots_2024.csv"].team == " NJD" and stored["L/shots_2024.csv"].shooter_id == 8480002
+    assert (stored["L/more_2024.csv"].shot_type, stored["L/more_2024.csv"].team) == ("", "Zoë+ ")
+    write("shots_2024.csv", [row, dict(row, goal="one")])
+    write("more_2024.csv", [row] * 3, names[1:])
+    write("new_2024.csv", [row])
+    assert load() == {"shots_2024.csv": (2, "goal"), "more_2024.csv": (1, "shotID"), "new_2024.csv": (1, None)}
+    write("shots_2024.csv", [row])
+    write("more_2024.csv", [])
+    assert load() == {"shots_2024.csv": (1, None), "more_2024.csv": (0, None), "new_2024.csv": (1, None)}
 
 
 # ------------------------------------------------------------------ shots

@@ -51,6 +51,7 @@ CASES = {
     "vendor_xg_calibration": shot_reports_sql.VENDOR_XG_CALIBRATION_SQL,
     "vendor_xg_evaluation": shot_reports_sql.VENDOR_XG_EVALUATION_SQL,
     "schedule_state_changes": schedule_audit_sql.SCHEDULE_STATE_CHANGES_SQL,
+    "schedule_field_rules": schedule_audit_sql.SCHEDULE_FIELD_RULES_SQL,
     "schedule_week_coverage": schedule_audit_sql.SCHEDULE_WEEK_COVERAGE_SQL,
     "schedule_shot_coverage": schedule_audit_sql.SCHEDULE_SHOT_COVERAGE_SQL,
     "game_results": schedule_audit_sql.GAME_RESULTS_SQL,
