@@ -18,12 +18,15 @@ from pyspark.sql import types as T
 from rinkspark import schemas
 from rinkspark.functions.seasons import file_season
 from rinkspark.operators.ordering import first_last_by
+from rinkspark.session import stored
 from rinkspark.sources import people, schedule, shots
 from rinkspark.warehouse import Warehouse, new_version_id
 
 FIXED_SCHEDULE_COLUMNS = ["season", "game_type", "game_date", "home_team_id", "home_abbrev",
                           "away_team_id", "away_abbrev"]
 UPDATED_SCHEDULE_COLUMNS = ["game_state", "start_utc", "fetched_at"]
+LISTING_COLUMNS = ["arrival", "file_name", "game_id", *FIXED_SCHEDULE_COLUMNS, "game_state", "start_utc"]
+
 _ARRIVAL = T.StructType([
     T.StructField("batch", T.IntegerType()),
     T.StructField("landed_at", T.TimestampNTZType()),
@@ -33,6 +36,28 @@ _ARRIVAL = T.StructType([
 ])
 
 
+#: Buckets of tables that are merged by key.
+BUCKETS = 16
+
+
+def game_bucket() -> Column:
+    """Bucket of a game's rows.  Games of the same weeks have neighbouring ids and mostly share a bucket."""
+    return F.pmod(F.xxhash64(F.expr("game_id div 200")), F.lit(BUCKETS))
+
+
+def player_bucket() -> Column:
+    return F.pmod(F.xxhash64("player_id"), F.lit(BUCKETS))
+
+
+def replace_keys(keys: list[str]):
+    """For :meth:`Warehouse.merge`: changed rows take the place of all stored ones with the same keys."""
+    def combine(old: DataFrame | None, changes: DataFrame) -> DataFrame:
+        if old is None:
+            return changes
+        return old.join(changes.select(*keys).distinct(), keys, "left_anti").unionByName(changes)
+    return combine
+
+
 def _clock(clock: Column | None) -> Column:
     return (clock if clock is not None else F.current_timestamp()).cast("timestamp_ntz")
 
@@ -54,8 +79,8 @@ def load_report(wh: Warehouse) -> DataFrame:
 
 
 # ------------------------------------------------------------------ schedule
-def merge_schedule(stored: DataFrame, new_listings: DataFrame, clock: Column | None = None) -> DataFrame:
-    """Upsert ``new_listings`` into ``stored`` by game_id.
+def merge_schedule(earlier: DataFrame, new_listings: DataFrame, clock: Column | None = None) -> DataFrame:
+    """Upsert ``new_listings`` into ``earlier`` rows by game_id.
 
     Stored rows come first in arrival order, then listings in
     (landed_at, file_name, day position, game position) order.  The first
@@ -63,12 +88,12 @@ def merge_schedule(stored: DataFrame, new_listings: DataFrame, clock: Column | N
     and fetched_at.  So a listing only updates game_state and start_utc of
     a known game, and a game untouched by the batch keeps its fetched_at.
     """
-    old = stored.select(
+    old = earlier.select(
         F.struct(F.lit(0).alias("batch"), F.lit(None).cast("timestamp_ntz").alias("landed_at"),
                  F.lit(None).cast("string").alias("file_name"), F.lit(0).alias("day_pos"),
                  F.lit(0).alias("game_pos")).cast(_ARRIVAL).alias("arrival"),
         *[f.name for f in schemas.SCHEDULE.fields])
-    new = schedule.complete_listings(new_listings).select(
+    new = new_listings.select(
         F.struct(F.lit(1).alias("batch"), F.col("arrival.landed_at"), F.col("arrival.file_name"),
                  F.col("arrival.day_pos"), F.col("arrival.game_pos")).cast(_ARRIVAL).alias("arrival"),
         "game_id", *FIXED_SCHEDULE_COLUMNS, "game_state", "start_utc", _clock(clock).alias("fetched_at"))
@@ -81,7 +106,6 @@ def merge_schedule(stored: DataFrame, new_listings: DataFrame, clock: Column | N
 class ScheduleLoad:
     listings_processed: int
     documents_quarantined: int
-    table_path: str
 
 
 def load_schedule(wh: Warehouse, docs: DataFrame, clock: Column | None = None) -> ScheduleLoad:
@@ -89,14 +113,14 @@ def load_schedule(wh: Warehouse, docs: DataFrame, clock: Column | None = None) -
     raw schedule.  Returns the listings processed (updates included)."""
     wh.bootstrap(schemas.RAW_TABLES)
     listing_rows, bad = schedule.listings(docs)
-    stored = wh.read_or_empty("raw.schedule", schemas.SCHEDULE)
+    listing_rows = stored(schedule.complete_listings(listing_rows).select(*LISTING_COLUMNS), "schedule-listings")
     # Counts are taken with their own small jobs rather than with
     # Dataset.observe: an observation registers state on the session that
     # later closures capturing the session (Spark ML transformers) cannot
     # serialize.
     listings_n = listing_rows.count()
-    merged = merge_schedule(stored, listing_rows, clock)
-    path = wh.write_version("raw.schedule", merged, sort_within=["game_id"])
+    wh.merge("raw.schedule", listing_rows, game_bucket(),
+             lambda old, new: merge_schedule(old, new, clock), sort_within=["game_id"])
     # Quarantine: earlier entries plus new ones, each file once.
     old_q = wh.read_or_empty("raw.schedule_quarantine", schemas.SCHEDULE_QUARANTINE)
     new_q = bad.select(*schemas.SCHEDULE_QUARANTINE.names)
@@ -106,12 +130,12 @@ def load_schedule(wh: Warehouse, docs: DataFrame, clock: Column | None = None) -
          .select("file_name", *[F.col(f"_q.{c}").alias(c) for c in rest]))
     wh.write_version("raw.schedule_quarantine", q)
     report_load(wh, "raw.schedule", listings_n, quarantined_n)
-    return ScheduleLoad(listings_n, quarantined_n, path)
+    return ScheduleLoad(listings_n, quarantined_n)
 
 
 def schedule_rows(docs: DataFrame, clock: Column | None = None) -> DataFrame:
     """The raw schedule an upsert of ``docs`` into an empty table gives."""
-    listing_rows, _ = schedule.listings(docs)
+    listing_rows = schedule.complete_listings(schedule.listings(docs)[0])
     empty = listing_rows.sparkSession.createDataFrame([], schemas.SCHEDULE)
     return merge_schedule(empty, listing_rows, clock)
 
@@ -259,16 +283,16 @@ def load_game_logs(wh: Warehouse, game_logs: DataFrame) -> tuple[int, DataFrame]
     """Replace each (player_id, season) present in ``game_logs`` in the raw
     game log, then publish the clean log (one row per player and game,
     latest fetch).  Returns the rows loaded and the clean log as stored."""
-    new = people.typed_game_log(game_logs)
-    old = wh.read_or_empty("raw.game_log", schemas.GAME_LOG)
-    pairs = new.select("player_id", "season").distinct()
-    kept = old.join(pairs, ["player_id", "season"], "left_anti")
+    new = stored(people.typed_game_log(game_logs), "game-log-lines")
+    touched = wh.merge("raw.game_log", new, player_bucket(), replace_keys(["player_id", "season"]),
+                       sort_within=["player_id", "season", "game_id"])
     rows_n = new.count()
-    raw = kept.unionByName(new)
-    wh.write_version("raw.game_log", raw, sort_within=["player_id", "season", "game_id"])
     report_load(wh, "raw.game_log", rows_n)
-    clean = people.clean_game_log(wh.read("raw.game_log"))
-    wh.write_version("clean.game_log", clean, sort_within=["player_id", "game_id"])
+    if not touched:
+        return rows_n, wh.read_or_empty("clean.game_log", schemas.GAME_LOG)
+    # The clean log has the same buckets, and those touched follow from the raw ones alone.
+    clean = stored(people.clean_game_log(wh.read_buckets("raw.game_log", touched)), "clean-game-log")
+    wh.merge("clean.game_log", clean, player_bucket(), lambda old, new: new, sort_within=["player_id", "game_id"])
     return rows_n, wh.read("clean.game_log")
 
 

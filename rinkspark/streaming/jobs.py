@@ -9,7 +9,7 @@ from rinkspark import schemas
 from rinkspark.functions.seasons import file_season
 from rinkspark.operators.ordering import first_last_by
 from rinkspark.plans import ingest, injuries
-from rinkspark.session import new_run_dir
+from rinkspark.session import new_run_dir, stored
 from rinkspark.sources import people, schedule
 from rinkspark.warehouse import Warehouse
 
@@ -53,21 +53,23 @@ def apply_schedule_batch(wh: Warehouse, batch: DataFrame) -> None:
     The state keeps, per game, its earliest and its latest listing in
     arrival order, so the first/last rules hold whatever the batch borders
     are and replaying a batch changes nothing."""
-    spark = batch.sparkSession
     listing_rows, bad = schedule.listings(batch)
-    new = schedule.complete_listings(listing_rows).select(
+    new = stored(schedule.complete_listings(listing_rows).select(
         "arrival", "game_id", *ingest.FIXED_SCHEDULE_COLUMNS, "game_state", "start_utc",
-        F.current_timestamp().cast("timestamp_ntz").alias("fetched_at"))
-    if wh.exists(LISTING_STATE):
-        new = wh.read(LISTING_STATE).select(*_STATE_COLS).unionByName(new)
+        F.current_timestamp().cast("timestamp_ntz").alias("fetched_at")), "schedule-listings")
     packed = F.struct(*[c for c in _STATE_COLS if c != "game_id"])
-    ext = new.groupBy("game_id").agg(F.min_by(packed, "arrival").alias("lo"), F.max_by(packed, "arrival").alias("hi"))
-    state = ext.select("game_id", F.inline(F.array_distinct(F.array("lo", "hi")))).select(*_STATE_COLS)
-    wh.write_version(LISTING_STATE, state)
-    stored = wh.read(LISTING_STATE)
-    merged = first_last_by(stored, ["game_id"], "arrival", ingest.FIXED_SCHEDULE_COLUMNS,
-                           ingest.UPDATED_SCHEDULE_COLUMNS)
-    wh.write_version("raw.schedule", merged.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SCHEDULE.fields]))
+
+    def outermost(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        ext = (new if old is None else old.select(*_STATE_COLS).unionByName(new)).groupBy("game_id").agg(
+            F.min_by(packed, "arrival").alias("lo"), F.max_by(packed, "arrival").alias("hi"))
+        return ext.select("game_id", F.inline(F.array_distinct(F.array("lo", "hi")))).select(*_STATE_COLS)
+
+    touched = wh.merge(LISTING_STATE, new, ingest.game_bucket(), outermost)
+    if touched:
+        merged = first_last_by(wh.read_buckets(LISTING_STATE, touched), ["game_id"], "arrival",
+                               ingest.FIXED_SCHEDULE_COLUMNS, ingest.UPDATED_SCHEDULE_COLUMNS)
+        wh.merge("raw.schedule", merged.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SCHEDULE.fields]),
+                 ingest.game_bucket(), lambda old, new: new, sort_within=["game_id"])
     old_q = wh.read_or_empty("raw.schedule_quarantine", schemas.SCHEDULE_QUARANTINE)
     rest = [c for c in schemas.SCHEDULE_QUARANTINE.names if c != "file_name"]
     q = (old_q.unionByName(bad.select(*schemas.SCHEDULE_QUARANTINE.names)).groupBy("file_name")
@@ -104,9 +106,8 @@ def apply_mart_updates(wh: Warehouse, updates: DataFrame) -> None:
     rows = updates.select(F.col("season").cast("int"), F.col("game_id").cast("bigint"), "team",
                           F.col("shots").cast("bigint"), F.round("xg", 4).cast("double").alias("x_goals"),
                           F.col("goals").cast("bigint"))
-    keys = ["season", "game_id", "team"]
-    old = wh.read_or_empty("mart.shots_per_game", schemas.SHOTS_PER_GAME)
-    wh.write_version("mart.shots_per_game", old.join(rows.select(*keys), keys, "left_anti").unionByName(rows))
+    wh.merge("mart.shots_per_game", stored(rows, "mart-updates"), ingest.game_bucket(),
+             ingest.replace_keys(["season", "game_id", "team"]))
 
 
 def run_shot_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True):
@@ -140,10 +141,9 @@ def latest_line_aggregate(stream: DataFrame) -> DataFrame:
 
 def apply_clean_updates(wh: Warehouse, updates: DataFrame) -> None:
     rows = updates.select("player_id", "game_id", "_r.*").select(*people.GAME_LOG_COLUMNS)
-    keys = ["player_id", "game_id"]
-    old = wh.read_or_empty("clean.game_log", schemas.GAME_LOG)
     # An update never carries an older line than stored: the state holds the maximum.
-    wh.write_version("clean.game_log", old.join(rows.select(*keys), keys, "left_anti").unionByName(rows))
+    wh.merge("clean.game_log", stored(rows, "game-log-updates"), ingest.player_bucket(),
+             ingest.replace_keys(["player_id", "game_id"]))
 
 
 def run_game_log_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True):

@@ -10,6 +10,11 @@ is append-only and becomes visible in one step:
   ``_SUCCESS`` marker exists.  A job that fails or a driver that dies leaves
   an incomplete version that no reader ever sees, and a rerun simply writes
   the next one.  This is the staged swap used for marts and keyed tables.
+* A *merged table* is cut into buckets by key.  A merge rewrites only the
+  buckets that hold changed keys, under ``<table>/load_id=<id>/bucket=<n>/``;
+  a small list written afterwards names this load as their owner, which is
+  the atomic step.  The files of all other buckets stay as they are, so a
+  small load or micro-batch costs no more than the buckets it touches.
 * A *file-replaced table* (the raw shot table) keeps one partition per
   ``(load_id, season, source_file)``; a small manifest written after the data
   commits names the load that currently owns each source file.  Loading a
@@ -26,8 +31,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,13 +100,16 @@ class Warehouse:
         return sorted(done)
 
     def exists(self, name: str) -> bool:
-        return bool(self.committed_versions(name))
+        return bool(self.committed_versions(name) or self.bucket_owners(name))
 
     def current_path(self, name: str) -> str | None:
         versions = self.committed_versions(name)
         return f"{self.table_path(name)}/{versions[-1]}" if versions else None
 
     def read(self, name: str) -> DataFrame:
+        owners = self.bucket_owners(name)
+        if owners:
+            return self._read_buckets(name, owners)
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"table {name} does not exist in {self.root}")
@@ -108,6 +117,9 @@ class Warehouse:
 
     def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
         """The table if it exists, else no rows with the expected columns."""
+        owners = self.bucket_owners(name)
+        if owners:
+            return self._read_buckets(name, owners).select(*schema.names)
         path = self.current_path(name)
         if path is None:
             return self.spark.createDataFrame([], schema)
@@ -128,6 +140,64 @@ class Warehouse:
         writer.parquet(path)
         return path
 
+    # --------------------------------------------------------- merged tables
+    def bucket_owners(self, name: str) -> dict[int, str]:
+        """Bucket -> path of its current files, for a merged table; empty for any other.
+
+        A version written after the last merge replaces all buckets."""
+        owners = f"{self.table_path(name)}/owners"
+        versions = self.committed_versions(name)
+        since = versions[-1].removeprefix("version=") if versions else ""
+        loads = [d for d in sorted(self._list_dirs(owners))
+                 if d.removeprefix("load_id=") > since and self._exists(f"{owners}/{d}/_SUCCESS")]
+        if not loads:
+            return {}
+        # One row per bucket: a short list, however large the table is.
+        rows = (self.spark.read.schema("bucket int, filled boolean, load_id string").option("basePath", owners)
+                .parquet(*[f"{owners}/{d}" for d in loads])
+                .groupBy("bucket").agg(F.max(F.struct("load_id", "filled")).alias("last")).collect())
+        return {r.bucket: f"{self.table_path(name)}/load_id={r.last.load_id}/bucket={r.bucket}" if r.last.filled else ""
+                for r in rows}
+
+    def _read_buckets(self, name: str, owners: dict[int, str], buckets: list[int] | None = None) -> DataFrame:
+        paths = [path for bucket, path in owners.items() if path and (buckets is None or bucket in buckets)]
+        any_path = next(path for path in owners.values() if path)
+        schema = self.spark.read.parquet(any_path).schema
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def merge(self, name: str, changes: DataFrame, bucket: Column,
+              combine: Callable[[DataFrame | None, DataFrame], DataFrame], sort_within: list[str] | None = None) -> list[int]:
+        """Merge ``changes`` into a table and return the buckets this touched.
+
+        ``bucket`` maps a row of the table or of ``changes`` to a whole number
+        and must depend on the key alone.  ``combine`` gets the stored rows of
+        the touched buckets (None if there is no table yet) and the changes,
+        and returns these buckets' new rows.  ``changes`` is read several
+        times, so it should be a written table."""
+        owners, bucket = self.bucket_owners(name), F.coalesce(bucket.cast("int"), F.lit(-1))
+        touched = [r[0] for r in changes.select(bucket.alias("bucket")).distinct().collect()]
+        if not touched:
+            if not owners and not self.committed_versions(name):
+                self.write_version(name, combine(None, changes))
+            return []
+        old = (self._read_buckets(name, owners, touched) if owners
+               else self.read(name) if self.committed_versions(name) else None)
+        load_id = new_version_id()
+        rows = combine(old, changes).withColumn("bucket", bucket).repartition("bucket")
+        if sort_within:
+            rows = rows.sortWithinPartitions("bucket", *sort_within)
+        path = f"{self.table_path(name)}/load_id={load_id}"
+        rows.write.partitionBy("bucket").parquet(path)
+        filled = {int(d.removeprefix("bucket=")) for d in self._list_dirs(path) if d.startswith("bucket=")}
+        owned = [(b, b in filled) for b in sorted(filled.union(touched))]
+        self.spark.createDataFrame(owned, "bucket int, filled boolean").coalesce(1).write.parquet(
+            f"{self.table_path(name)}/owners/load_id={load_id}")
+        return [b for b, _ in owned]
+
+    def read_buckets(self, name: str, buckets: list[int]) -> DataFrame:
+        """The rows of some buckets of a merged table."""
+        return self._read_buckets(name, self.bucket_owners(name), buckets)
+
     # ---------------------------------------------------- file-replaced table
     def append_load(self, name: str, df: DataFrame, load_id: str, partition_by: list[str]) -> None:
         """Write one load's rows under ``load_id`` without touching others."""

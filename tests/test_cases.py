@@ -109,6 +109,30 @@ def test_upsert_first_fixes_last_updates(spark):
     assert wh.read("raw.schedule").drop("fetched_at").collect() == [r[:-1] for r in two]
 
 
+def test_small_loads_leave_other_buckets_untouched(spark):
+    """Made-up loads that change one game and one player-season."""
+    wh = _wh(spark)
+    week = lambda *games: _docs(spark, [json.dumps({"gameWeek": [{"date": "2024-10-08", "games": list(games)}]})])
+    lines = lambda *rows: spark.createDataFrame(
+        [(p, 2024, g, D(2024, 10, 8), 1, 2, 0, 0, s, 900, TS(2024, 10, 9)) for p, g, s in rows], schemas.GAME_LOG)
+    loads = {
+        "raw.schedule": [lambda: ingest.load_schedule(wh, week(*[_game(g) for g in range(0, 4000, 100)])),
+                         lambda: ingest.load_schedule(wh, week(_game(100, state="FINAL")))],
+        "raw.game_log": [lambda: ingest.load_game_logs(wh, lines(*[(p, g, 1) for p in range(60) for g in (1, 2)])),
+                         lambda: ingest.load_game_logs(wh, lines((7, 1, 5)))],
+    }
+    for table, (first, second) in loads.items():
+        first()
+        before, old = wh.bucket_owners(table), wh.read(table).count()
+        second()
+        after = wh.bucket_owners(table)
+        assert len(before) > 10 and sum(before[b] != after[b] for b in after) == 1
+        assert wh.read(table).count() == old - (table == "raw.game_log")
+    assert wh.read("raw.schedule").where("game_id = 100").first().game_state == "FINAL"
+    assert [(r.game_id, r.shots) for r in wh.read("clean.game_log").where("player_id = 7").collect()] == [(1, 5)]
+    assert wh.read("clean.game_log").count() == 119
+
+
 def test_listing_without_a_required_field_fails_every_load(spark):
     good = {"gameWeek": [{"date": "2024-10-08", "games": [_game(1, date=None, state=None), _game(2)]}]}
     undated = {"gameWeek": [{"games": [_game(3, date=None)]}]}
