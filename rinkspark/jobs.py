@@ -16,7 +16,7 @@ from rinkspark.operators.ordering import earliest_and_latest
 from rinkspark.plans import (absences, controls, inference, ingest, injuries, performance, projection, ridge,
                              schedule_audit, shot_reports, triangulation, xg)
 from rinkspark.plans.context import StudyInputs
-from rinkspark.session import new_run_dir
+from rinkspark.session import new_run_dir, stored
 from rinkspark.sources import people, read_table, schedule, shots
 from rinkspark.warehouse import Warehouse
 
@@ -486,6 +486,16 @@ def injury_list_vs_absences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return triangulation.report_vs_absences(report_eps, ids, ctx.episodes(3))
 
 
+def game_injury_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every game a skater played or missed, with the injury status last reported before it."""
+    ctx = StudyInputs(spark, tables_dir)
+    pages = ctx.table("injury_pages")
+    snapshots = stored(injuries.injury_snapshots(pages), "injury-snapshots")
+    reports = injuries.snapshot_episodes(snapshots, injuries.capture_dates(pages))
+    leagues = projection.team_leagues(ctx.table("schedule_docs"), ctx.schedule)
+    return triangulation.injury_status(ctx.appearance_rows, snapshots, reports, ctx.table("team_rosters"), ctx.schedule, leagues)
+
+
 def injury_triangulation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per player-season: derived, listed and reported absences and how many sources agree."""
     ctx, report_eps, ids = _report_links(spark, tables_dir)

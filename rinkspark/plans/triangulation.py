@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rinkspark.functions.seasons import start_year
 from rinkspark.functions.text import normalise_name
+from rinkspark.operators.asof import latest_before
 
 
 def season_of_date(d) -> F.Column:
@@ -23,8 +24,15 @@ def report_player_ids(snapshots: DataFrame, rosters: DataFrame, schedule: DataFr
     player by normalised name and team: the report's team code is turned
     into team ids through the schedule of that league-season.  Only
     unambiguous matches are kept."""
-    snap = snapshots.select("league_code", "player_csk", season_of_date("snapshot_date").alias("season"),
-                            normalise_name("player_name").alias("_name"), F.col("team_id").alias("abbrev")).distinct()
+    return _players_by_name(snapshots, rosters, schedule, leagues, ["league_code", "season", "player_csk"])
+
+
+def _players_by_name(snapshots: DataFrame, rosters: DataFrame, schedule: DataFrame, leagues: DataFrame,
+                     keys: list[str]) -> DataFrame:
+    """The roster player whom all snapshots of one key name, for keys with exactly one."""
+    snap = snapshots.withColumn("season", season_of_date("snapshot_date")).select(
+        "league_code", "season", *[c for c in keys if c not in ("league_code", "season")],
+        normalise_name("player_name").alias("_name"), F.col("team_id").alias("abbrev")).distinct()
     teams = schedule.select(start_year("season").alias("season"), F.inline(F.array(
         F.struct(F.col("home_team_id").alias("team_id"), F.col("home_abbrev").alias("abbrev")),
         F.struct(F.col("away_team_id").alias("team_id"), F.col("away_abbrev").alias("abbrev"))))).distinct()
@@ -33,7 +41,7 @@ def report_player_ids(snapshots: DataFrame, rosters: DataFrame, schedule: DataFr
     people = rosters.select("player_id", "season", "team_id", normalise_name(
         F.concat_ws(" ", F.col("first_name"), F.col("last_name"))).alias("_name")).distinct()
     cand = snap.join(teams, ["league_code", "season", "abbrev"]).join(people, ["season", "team_id", "_name"])
-    per = cand.groupBy("league_code", "season", "player_csk").agg(
+    per = cand.groupBy(*keys).agg(
         F.count_distinct("player_id").alias("_n"), F.min("player_id").alias("player_id"))
     return per.filter(F.col("_n") == 1).drop("_n")
 
@@ -84,3 +92,28 @@ def triangulate(appearances: DataFrame, episodes: DataFrame, label_matches: Data
         F.coalesce("report_days", F.lit(0)).cast("bigint").alias("report_days"),
         n.alias("n_sources"),
         F.when(n == 3, "all").when(n == 2, "two").when(n == 1, "one").otherwise("none").alias("agreement"))
+
+
+def injury_status(appearances: DataFrame, snapshots: DataFrame, reports: DataFrame, rosters: DataFrame,
+                  schedule: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Each appearance with the injury status last reported before the game.
+
+    A report belongs to the roster player whom its opening snapshot names, so
+    nothing that is captured on or after a game's date changes the game's row.
+    Of several reports, the one opened last before the game counts, then the
+    one with the smaller slug.  ``status`` is 'listed' while the report is
+    open, 'cleared' after it closed, and 'none' without one."""
+    keys = ["league_code", "player_csk", "opened_on"]
+    opening = snapshots.withColumn("opened_on", F.col("snapshot_date")).join(reports.select(*keys), keys, "left_semi")
+    owned = (_players_by_name(opening, rosters, schedule, leagues, keys).join(reports, keys)
+             .groupBy("player_id", F.col("opened_on").alias("game_date"))
+             .agg(F.min(F.struct("player_csk", "league_code", "opened_on", "closed_on")).alias("r"))
+             .select("player_id", "game_date", "r.*"))
+    games = appearances.select("player_id", "season", "team_id", "game_id", "game_date", "played")
+    status = latest_before(games, owned, ["player_id"], "game_date", ["league_code", "player_csk", "opened_on", "closed_on"])
+    texts = snapshots.groupBy("league_code", "player_csk", F.col("snapshot_date").alias("game_date")).agg(
+        F.max(F.lower(F.trim("injury_type"))).alias("injury_type"))
+    typed = latest_before(status, texts, ["league_code", "player_csk"], "game_date", ["injury_type"])
+    return typed.select(
+        *games.columns, F.when(F.col("opened_on").isNull(), "none").when(F.col("closed_on") < F.col("game_date"), "cleared")
+        .otherwise("listed").alias("status"), "opened_on", F.when(F.col("injury_type") != "", F.col("injury_type")).alias("injury_type"))
