@@ -122,3 +122,14 @@ SELECT r.season, count(*) AS n_shots, avg(goal) AS goal_rate,
        any_value(CASE WHEN a.p > 0 AND a.n > 0 THEN (a.rs - a.p * (a.p + 1) / 2.0) / (a.p * a.n) END) AS auc
 FROM r JOIN auc a USING (season) GROUP BY r.season
 """
+
+#: Spells of a team's shots with at most 30 seconds from each to the next.
+PRESSURE_SPELLS_SQL = with_(FEED_IN_SEASON) + """,
+s AS (SELECT DISTINCT ON (source_file, shotID) * FROM feed WHERE period IS NOT NULL AND time IS NOT NULL),
+g AS (SELECT *, time - lag(time) OVER w > 30 AS apart, row_number() OVER w AS k FROM s
+      WINDOW w AS (PARTITION BY game_id, team, period ORDER BY time, source_file, shotID)),
+n AS (SELECT *, count(*) FILTER (WHERE apart OR k = 1) OVER (PARTITION BY game_id, team, period ORDER BY k) AS spell FROM g)
+SELECT game_id, team, period, min(time) AS start_time, max(time) AS end_time, count(*) AS n_shots,
+       CAST(sum(goal) AS BIGINT) AS goals, coalesce(sum(xGoal), 0) AS x_goals
+FROM n GROUP BY game_id, team, period, spell
+"""

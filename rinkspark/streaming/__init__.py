@@ -8,7 +8,8 @@ replayed batch gives the same tables), which turns the sink's
 at-least-once delivery into exactly-once results.
 """
 
-from rinkspark.streaming.jobs import (game_log_stream_clean, injury_page_stream_episodes, schedule_stream_upsert,
-                                      shot_stream_mart)
+from rinkspark.streaming.jobs import (game_log_stream_clean, injury_page_stream_episodes, pressure_spells_stream,
+                                      schedule_stream_upsert, shot_stream_mart)
 
-__all__ = ["schedule_stream_upsert", "shot_stream_mart", "game_log_stream_clean", "injury_page_stream_episodes"]
+__all__ = ["schedule_stream_upsert", "shot_stream_mart", "game_log_stream_clean", "injury_page_stream_episodes",
+           "pressure_spells_stream"]

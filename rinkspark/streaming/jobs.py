@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rinkspark import schemas
 from rinkspark.functions.seasons import file_season
 from rinkspark.operators.ordering import first_last_by
-from rinkspark.plans import ingest, injuries
+from rinkspark.plans import ingest, injuries, spells
 from rinkspark.session import new_run_dir, stored
 from rinkspark.sources import people, schedule
 from rinkspark.warehouse import Warehouse
@@ -184,3 +184,17 @@ def injury_page_stream_episodes(spark: SparkSession, tables_dir: str, warehouse_
     run_page_stream(file_stream(spark, tables_dir, "injury_pages.parquet"), wh,
                     checkpoint_dir or f"{root}/_checkpoints/injury_pages")
     return wh.read("mart.injury_episodes")
+
+
+# ---------------------------------------------------------- pressure spells
+def run_spell_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True):
+    return _run(stream, lambda df, epoch: spells.add_shots(wh, df, epoch), checkpoint, available_now)
+
+
+def pressure_spells_stream(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
+                           checkpoint_dir: str | None = None) -> DataFrame:
+    """Find spells of sustained pressure while shot rows arrive as a stream, late ones included."""
+    root = warehouse_dir or new_run_dir(spark, "warehouse")
+    wh = ingest.open_warehouse(spark, root)
+    run_spell_stream(file_stream(spark, tables_dir, "shot_rows.parquet"), wh, checkpoint_dir or f"{root}/_checkpoints/spells")
+    return wh.read(spells.SPELLS).select("game_id", "team", "period", "start_time", "end_time", "n_shots", "goals", "x_goals")

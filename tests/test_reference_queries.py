@@ -63,6 +63,7 @@ CASES = {
     "matched_controls": injuries_sql.MATCHED_CONTROLS_SQL,
     "matched_controls_summary": injuries_sql.MATCHED_CONTROLS_SUMMARY_SQL,
     "shot_stream_mart": ingest_sql.SHOTS_PER_GAME_SQL,
+    "pressure_spells_stream": shot_reports_sql.PRESSURE_SPELLS_SQL,
     "game_log_stream_clean": absences_sql.CLEAN_LOG_SQL,
     "injury_page_stream_episodes": injuries_sql.SNAPSHOT_EPISODES_SQL,
     "schedule_stream_upsert": ingest_sql.SCHEDULE_SQL,

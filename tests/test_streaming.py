@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rinkspark import jobs
-from rinkspark.plans import ingest
+from rinkspark.plans import ingest, spells
 from rinkspark.session import new_run_dir
 from rinkspark.streaming import jobs as sj
 
@@ -64,3 +64,26 @@ def test_injury_page_stream(spark, data_root, wh):
     _feed_in_two_runs(spark, tables, "injury_pages", ["captured_at"], sj.run_page_stream, wh, f"{wh.root}/_ckpt")
     batch = jobs.snapshot_episodes(spark, tables)
     _same(wh.read("mart.injury_episodes"), batch, batch.columns)
+
+
+def test_late_shots_join_spells(spark, wh):
+    """Made-up shots of one period: the second load fills the gap between two spells, and comes twice."""
+    shot = lambda number, time: (number, 2024, 2024020001, "NJD", 1, time, 0, 0.1, "L/shots_2024.csv")
+    feed = lambda *rows: spark.createDataFrame(
+        [shot(*r) for r in rows], "shotID long, season int, game_id long, team string, period int, time int, goal int, xGoal double, source_file string")
+    found = lambda: sorted((r.start_time, r.end_time, r.n_shots) for r in wh.read(spells.SPELLS).collect())
+    spells.add_shots(wh, feed((1, 100), (2, 150), (3, 400)), 0)
+    assert found() == [(100, 100, 1), (150, 150, 1), (400, 400, 1)]
+    for _ in range(2):
+        spells.add_shots(wh, feed((4, 125), (5, 600), (1, 100)), 1)
+        assert found() == [(100, 150, 3), (400, 400, 1), (600, 600, 1)]
+        assert [r.shotID for r in wh.read(spells.LATE_SHOTS).collect()] == [4]
+
+
+def test_spell_stream_in_reverse_order(spark, data_root, wh):
+    tables = f"{data_root}/sf0.001"
+    _feed_in_two_runs(spark, tables, "shot_rows", [F.col("time").desc(), "shotID", "source_file"], sj.run_spell_stream, wh,
+                      f"{wh.root}/_ckpt")
+    batch = spells.spells(spells.with_spell(spells.timed_shots(spark.read.parquet(f"{tables}/shot_rows.parquet"))))
+    _same(wh.read(spells.SPELLS), batch, batch.columns)
+    assert wh.read(spells.LATE_SHOTS).count() > 0
