@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from rinkspark.functions.rates import per_60_checked
 from rinkspark.operators.ordering import earliest_and_latest
-from rinkspark.plans import (absences, controls, inference, ingest, injuries, performance, projection, ridge,
-                             schedule_audit, shot_reports, triangulation, xg)
+from rinkspark.plans import (absences, controls, export, inference, ingest, injuries, performance, projection, ridge,
+                             schedule_audit, shooter_summaries, shot_reports, triangulation, xg)
 from rinkspark.plans.context import StudyInputs
 from rinkspark.session import new_run_dir, stored
 from rinkspark.sources import people, read_table, schedule, shots
@@ -183,6 +183,23 @@ def clean_key_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shot_reports.clean_key_conform(ctx.loaded_shots, ctx.schedule)
 
 
+def approx_shooters_any_period(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store a summary of shooters per team and day, and answer every span of months from these alone."""
+    wh = _wh(spark, warehouse_dir)
+    ctx = StudyInputs(spark, tables_dir)
+    shooter_summaries.add_shots(wh, shot_reports.clean_key_conform(ctx.loaded_shots, ctx.schedule, "shooter_id"))
+    return shooter_summaries.shooters_by_month_span(wh.read(shooter_summaries.DAILY_SHOOTERS))
+
+
+def shot_archive_export(spark: SparkSession, tables_dir: str, export_dir: str | None = None,
+                        shots_per_file: int = 500_000) -> DataFrame:
+    """Export clean shots with their game dates, ordered by month and rink area; returns the catalogue of files."""
+    ctx = StudyInputs(spark, tables_dir)
+    extra = [c for c in shot_reports.CLEAN_SHOT_COLUMNS if c not in ("source_file", "shot_id", "season", "game_id", "team")]
+    dated = shot_reports.clean_key_conform(shot_reports.shot_clean(ctx.loaded_shots), ctx.schedule, *extra)
+    return export.export_shots(dated, export_dir or new_run_dir(spark, "shot-export"), shots_per_file)
+
+
 def vendor_xg_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return xg.vendor_xg_evaluation(_loaded(spark, tables_dir))
 
@@ -219,6 +236,15 @@ def game_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schedule_audit.game_results(listing_rows)
 
 
+def goal_source_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconcile goals per team and game between final scores, shots and game logs."""
+    ctx = StudyInputs(spark, tables_dir)
+    listing_rows, _ = schedule.listings(ctx.table("schedule_docs"))
+    once = shot_reports.shot_clean(ctx.loaded_shots)
+    return schedule_audit.goal_source_check(schedule_audit.game_results(listing_rows),
+                                            shot_reports.clean_key_conform(once, ctx.schedule, "goal"), ctx.clean_log)
+
+
 # ------------------------------------------------------------- game logs
 def game_log_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = people.typed_game_log(_t(spark, tables_dir, "game_logs"))
@@ -342,6 +368,13 @@ def recovery_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return performance.recovery_curve(ctx.episodes(3), ctx.appearances)
 
 
+def with_without_player(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team share of expected goals with and without each skater, to show what an absence costs."""
+    ctx = StudyInputs(spark, tables_dir)
+    keyed = shot_reports.clean_key_conform(ctx.loaded_shots, ctx.schedule, "x_goal")
+    return performance.with_without_player(ctx.appearance_rows, ctx.team_schedule, keyed)
+
+
 def matched_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = StudyInputs(spark, tables_dir)
     return controls.matched_controls(ctx.episodes(3, with_game_no=True), ctx.appearances, ctx.skaters)

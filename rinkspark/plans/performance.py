@@ -3,7 +3,7 @@ before-and-after windows around absences and the recovery curve."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkspark.functions.rates import per_60, ratio_or_null
@@ -221,3 +221,28 @@ def approx_rate_percentiles(metrics: DataFrame, rosters: DataFrame, min_games: i
     agg = rows.groupBy("season", "position_group").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("season", "position_group", F.col("n").cast("bigint"),
                       F.col("q")[0].alias("p10"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p90"))
+
+
+def with_without_player(appearances: DataFrame, team_schedule: DataFrame, keyed_shots: DataFrame) -> DataFrame:
+    """A team's share of expected goals in the games a skater played against those they missed.
+
+    ``keyed_shots`` have team_id and x_goal.  Expected goals are first summed
+    per team and game, so appearances meet one small row per game."""
+    per_game = (keyed_shots.where("team_id IS NOT NULL").groupBy("game_id", "team_id").agg(F.sum("x_goal").alias("xg"))
+                .groupBy("game_id").agg(F.map_from_entries(F.collect_list(F.struct("team_id", "xg"))).alias("by_team")))
+    amount = lambda team: F.coalesce(F.col("by_team")[F.col(team)], F.lit(0.0))
+    games = (team_schedule.join(per_game, "game_id")
+             .select("team_id", "season", "game_id", amount("team_id").alias("xg_for"), amount("opponent_id").alias("xg_against"))
+             .where("xg_for <> 0 OR xg_against <> 0"))
+    rows = appearances.select("player_id", "season", "team_id", "game_id", "played").join(games, ["team_id", "season", "game_id"])
+
+    def share(when: Column) -> Column:
+        own, against = F.sum(F.when(when, F.col("xg_for"))), F.sum(F.when(when, F.col("xg_against")))
+        return own / (own + against)
+
+    played = F.col("played")
+    return (rows.groupBy("player_id", "season", "team_id")
+            .agg(F.count_if(played).alias("games_with"), F.count_if(~played).alias("games_without"),
+                 share(played).alias("xg_share_with"), share(~played).alias("xg_share_without"))
+            .where("games_with > 0 AND games_without > 0")
+            .withColumn("delta", F.col("xg_share_with") - F.col("xg_share_without")))

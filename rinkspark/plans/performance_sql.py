@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the scoring-rate jobs, used by the tests."""
 
-from rinkspark.plans.sql_common import APPEARANCES, CLEAN_LOG, LOADED_SHOTS, with_
+from rinkspark.plans.sql_common import APPEARANCES, CLEAN_LOG, KEYED_SHOTS, LOADED_SHOTS, with_
 
 #: Rates per 60 per player-game.
 RATE_PER_60_SQL = with_(CLEAN_LOG) + """
@@ -115,3 +115,18 @@ SELECT CAST(age AS INTEGER) AS age, count(*) AS n_players,
        CASE WHEN sum(w) <> 0 THEN sum(d * w) / sum(w) END AS mean_delta
 FROM j GROUP BY age
 """
+
+#: Share of expected goals in games played against games missed.
+WITH_WITHOUT_PLAYER_SQL = with_(APPEARANCES, LOADED_SHOTS, KEYED_SHOTS) + """,
+x AS (SELECT game_id, team_id, sum(x_goal) AS xg FROM keyed GROUP BY 1, 2),
+g AS (SELECT a.player_id, a.season, a.team_id, a.played, coalesce(f.xg, 0) AS own, coalesce(o.xg, 0) AS against
+      FROM appearances a JOIN team_sched t ON t.game_id = a.game_id AND t.team_id = a.team_id
+      LEFT JOIN x f ON f.game_id = a.game_id AND f.team_id = a.team_id
+      LEFT JOIN x o ON o.game_id = a.game_id AND o.team_id = t.opponent_id),
+s AS (SELECT player_id, season, team_id, count(*) FILTER (WHERE played) AS games_with,
+             count(*) FILTER (WHERE NOT played) AS games_without,
+             sum(own) FILTER (WHERE played) / sum(own + against) FILTER (WHERE played) AS xg_share_with,
+             sum(own) FILTER (WHERE NOT played) / sum(own + against) FILTER (WHERE NOT played) AS xg_share_without
+      FROM g WHERE own <> 0 OR against <> 0 GROUP BY 1, 2, 3)
+SELECT *, xg_share_with - xg_share_without AS delta FROM s WHERE games_with > 0 AND games_without > 0
+"""

@@ -3,7 +3,7 @@ weekly document coverage, finished games without shots, and results."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkspark.plans.absences import FINISHED_STATES
@@ -70,3 +70,26 @@ def game_results(listings: DataFrame) -> DataFrame:
     return r.select("game_id", "season", "game_type", "home_team_id", "away_team_id",
                     F.col("home_score").cast("int"), F.col("away_score").cast("int"),
                     winner.cast("int").alias("winner_team_id"))
+
+
+def goal_source_check(results: DataFrame, keyed_shots: DataFrame, clean_log: DataFrame) -> DataFrame:
+    """Goals per team of each finished game by the final score, the shots and the game logs.
+
+    ``keyed_shots`` has each shot once, with its goal and team_id.  A team
+    without shots has 0 goals by that source if the other team has shots."""
+    shot_goals = (keyed_shots.where("team_id IS NOT NULL").groupBy("game_id", "team_id").agg(F.sum("goal").alias("goals"))
+                  .groupBy("game_id").agg(F.map_from_entries(F.collect_list(F.struct("team_id", "goals"))).alias("by_team")))
+    log_goals = clean_log.groupBy("game_id", "team_id").agg(F.sum("goals").cast("bigint").alias("log_goals"))
+
+    def side(own: str, other: str) -> Column:
+        return F.struct(F.col(f"{own}_team_id").alias("team_id"), F.col(f"{other}_team_id").alias("other_id"),
+                        F.col(f"{own}_score").alias("score_goals"))
+
+    teams = results.select("game_id", F.inline(F.array(side("home", "away"), side("away", "home"))))
+    own, other = F.col("by_team")[F.col("team_id")], F.col("by_team")[F.col("other_id")]
+    found = teams.join(shot_goals, "game_id", "left").join(log_goals, ["game_id", "team_id"], "left").withColumn(
+        "shot_goals", F.when(own.isNotNull(), own).when(other.isNotNull(), 0).cast("bigint"))
+    same = lambda source: F.coalesce(F.col(source) == F.col("score_goals"), F.lit(True))
+    return found.select(
+        "game_id", "team_id", "score_goals", "shot_goals", "log_goals",
+        F.when(F.coalesce("shot_goals", "log_goals").isNotNull(), same("shot_goals") & same("log_goals")).alias("agree"))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the schedule audits, used by the tests."""
 
-from rinkspark.plans.sql_common import LISTINGS, LOADED_SHOTS, SCHEDULE, with_
+from rinkspark.plans.sql_common import CLEAN_LOG, KEYED_SHOTS, LISTINGS, LOADED_SHOTS, SCHEDULE, with_
 
 #: Listing history per game.
 SCHEDULE_STATE_CHANGES_SQL = with_(LISTINGS) + """,
@@ -49,6 +49,25 @@ SELECT game_id, season, game_type, home_team_id, away_team_id, home_score, away_
 FROM f
 """
 
+#: Goals per team and finished game by final score, shots and game logs.
+GOAL_SOURCE_CHECK_SQL = with_(SCHEDULE, LOADED_SHOTS, KEYED_SHOTS, CLEAN_LOG) + """,
+f AS (SELECT * FROM listings WHERE raw_state IN ('OFF', 'FINAL') AND home_score IS NOT NULL AND away_score IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY landed_at DESC, file_name DESC, day_pos DESC, game_pos DESC) = 1),
+t AS (SELECT game_id, home_team_id AS team_id, away_team_id AS other_id, home_score AS score_goals FROM f
+      UNION ALL SELECT game_id, away_team_id, home_team_id, away_score FROM f),
+k AS (SELECT DISTINCT source_file, shot_id, game_id, team_id, goal FROM keyed),
+s AS (SELECT game_id, team_id, CAST(sum(goal) AS BIGINT) AS goals FROM k GROUP BY 1, 2),
+l AS (SELECT game_id, team_id, CAST(sum(goals) AS BIGINT) AS goals FROM clean GROUP BY 1, 2),
+r AS (SELECT t.game_id, t.team_id, t.score_goals, CASE WHEN a.goals IS NOT NULL THEN a.goals WHEN b.goals IS NOT NULL THEN 0 END AS shot_goals,
+             l.goals AS log_goals
+      FROM t LEFT JOIN s a ON a.game_id = t.game_id AND a.team_id = t.team_id
+             LEFT JOIN s b ON b.game_id = t.game_id AND b.team_id = t.other_id
+             LEFT JOIN l ON l.game_id = t.game_id AND l.team_id = t.team_id)
+SELECT *, CASE WHEN shot_goals IS NULL AND log_goals IS NULL THEN NULL
+               ELSE coalesce(shot_goals, score_goals) = score_goals AND coalesce(log_goals, score_goals) = score_goals END AS agree
+FROM r
+"""
+
 #: Player-games whose statistics changed between first and latest fetch.
 GAME_LOG_CORRECTIONS_SQL = """
 WITH f AS (SELECT * FROM game_logs QUALIFY row_number() OVER (PARTITION BY player_id, game_id ORDER BY fetched_at) = 1),

@@ -73,6 +73,14 @@ sched AS (
   FROM listings GROUP BY game_id
 )"""
 
+#: Loaded shots with their game's date and numeric team id; needs SCHEDULE and LOADED_SHOTS.
+KEYED_SHOTS = r"""
+keyed AS (
+  SELECT l.*, s.game_date, CASE WHEN l.team = s.home_abbrev THEN s.home_team_id
+                                WHEN l.team = s.away_abbrev THEN s.away_team_id END AS team_id
+  FROM loaded l LEFT JOIN sched s ON s.game_id = l.game_id AND s.season // 10000 = l.season
+)"""
+
 #: Clean game log: the latest fetch per player and game.
 CLEAN_LOG = r"""
 clean AS (

@@ -37,6 +37,7 @@ CASES = {
     "rolling_rates": performance_sql.ROLLING_RATES_SQL,
     "pre_post_metrics": performance_sql.PRE_POST_METRICS_SQL,
     "recovery_curve": performance_sql.RECOVERY_CURVE_SQL,
+    "with_without_player": performance_sql.WITH_WITHOUT_PLAYER_SQL,
     "age_curves": performance_sql.AGE_CURVES_SQL,
     "shot_type_mix": shot_reports_sql.SHOT_TYPE_MIX_SQL,
     "shot_location_grid": shot_reports_sql.SHOT_LOCATION_GRID_SQL,
@@ -55,6 +56,7 @@ CASES = {
     "schedule_week_coverage": schedule_audit_sql.SCHEDULE_WEEK_COVERAGE_SQL,
     "schedule_shot_coverage": schedule_audit_sql.SCHEDULE_SHOT_COVERAGE_SQL,
     "game_results": schedule_audit_sql.GAME_RESULTS_SQL,
+    "goal_source_check": schedule_audit_sql.GOAL_SOURCE_CHECK_SQL,
     "game_log_corrections": schedule_audit_sql.GAME_LOG_CORRECTIONS_SQL,
     "injury_snapshots": injuries_sql.INJURY_SNAPSHOTS_SQL,
     "snapshot_episodes": injuries_sql.SNAPSHOT_EPISODES_SQL,
