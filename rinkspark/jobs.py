@@ -8,12 +8,14 @@ checkpoint folder, and return what they read back from it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkspark.functions.rates import per_60_checked
 from rinkspark.operators.ordering import earliest_and_latest
-from rinkspark.plans import (absences, controls, export, inference, ingest, injuries, performance, projection, ridge,
+from rinkspark.plans import (absences, catch_up, controls, export, inference, ingest, injuries, performance, projection, ridge,
                              schedule_audit, shooter_summaries, shot_reports, triangulation, xg)
 from rinkspark.plans.context import StudyInputs
 from rinkspark.session import new_run_dir, stored
@@ -36,6 +38,18 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str, warehouse_dir: str |
     return ingest.refresh_warehouse(wh, _t(spark, tables_dir, "schedule_docs"), _t(spark, tables_dir, "shot_rows"))
 
 
+def warehouse_catch_up(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
+                       built_before: dt.datetime = dt.datetime(2025, 2, 1)) -> DataFrame:
+    """Bring a warehouse up to date with what landed since its last load; returns every stored row that this changed.
+
+    A new warehouse is first built from what landed before ``built_before``."""
+    wh = _wh(spark, warehouse_dir)
+    sources = {name: _t(spark, tables_dir, name) for name in [*catch_up.LANDING_TIMES, "team_rosters"]}
+    if not wh.exists(catch_up.LOADED_UNTIL):
+        catch_up.catch_up(wh, sources, built_before)
+    return catch_up.catch_up(wh, sources)
+
+
 def schedule_ingest(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert all landed schedule documents; returns the raw schedule."""
     wh = _wh(spark, warehouse_dir)

@@ -93,9 +93,11 @@ class Warehouse:
             raise RuntimeError(f"warehouse {self.root} lacks layers {missing}")
 
     # ------------------------------------------------------ versioned tables
-    def committed_versions(self, name: str) -> list[str]:
+    def committed_versions(self, name: str, until: str | None = None) -> list[str]:
+        """Versions in the order they were written, if need be only those up to a version id."""
         base = self.table_path(name)
-        names = [d for d in self._list_dirs(base) if d.startswith("version=")]
+        names = [d for d in self._list_dirs(base) if d.startswith("version=")
+                 and (until is None or d.removeprefix("version=") <= until)]
         done = [d for d in names if self._exists(f"{base}/{d}/_SUCCESS")]
         return sorted(done)
 
@@ -141,15 +143,17 @@ class Warehouse:
         return path
 
     # --------------------------------------------------------- merged tables
-    def bucket_owners(self, name: str) -> dict[int, str]:
+    def bucket_owners(self, name: str, until: str | None = None) -> dict[int, str]:
         """Bucket -> path of its current files, for a merged table; empty for any other.
 
-        A version written after the last merge replaces all buckets."""
+        A version written after the last merge replaces all buckets.  With
+        ``until``, the files that were current when that version id was made."""
         owners = f"{self.table_path(name)}/owners"
-        versions = self.committed_versions(name)
+        versions = self.committed_versions(name, until)
         since = versions[-1].removeprefix("version=") if versions else ""
         loads = [d for d in sorted(self._list_dirs(owners))
-                 if d.removeprefix("load_id=") > since and self._exists(f"{owners}/{d}/_SUCCESS")]
+                 if d.removeprefix("load_id=") > since and (until is None or d.removeprefix("load_id=") <= until)
+                 and self._exists(f"{owners}/{d}/_SUCCESS")]
         if not loads:
             return {}
         # One row per bucket: a short list, however large the table is.
@@ -189,6 +193,10 @@ class Warehouse:
         path = f"{self.table_path(name)}/load_id={load_id}"
         rows.write.partitionBy("bucket").parquet(path)
         filled = {int(d.removeprefix("bucket=")) for d in self._list_dirs(path) if d.startswith("bucket=")}
+        if not filled.union(b for b, p in owners.items() if p and b not in touched):
+            # No row is left, so no bucket could tell readers the columns.
+            self.write_version(name, self.spark.createDataFrame([], rows.drop("bucket").schema))
+            return touched
         owned = [(b, b in filled) for b in sorted(filled.union(touched))]
         self.spark.createDataFrame(owned, "bucket int, filled boolean").coalesce(1).write.parquet(
             f"{self.table_path(name)}/owners/load_id={load_id}")
@@ -198,6 +206,19 @@ class Warehouse:
         """The rows of some buckets of a merged table."""
         return self._read_buckets(name, self.bucket_owners(name), buckets)
 
+    def then_and_now(self, name: str, then: str) -> tuple[DataFrame | None, DataFrame]:
+        """A table's rows when the version id ``then`` was made (None if there was no table) and its rows now.
+
+        Buckets of a merged table whose files are still the same are left out of both."""
+        before, now = self.bucket_owners(name, then), self.bucket_owners(name)
+        if before and now:
+            differing = [b for b in before.keys() | now.keys() if before.get(b) != now.get(b)]
+            return self._read_buckets(name, before, differing), self._read_buckets(name, now, differing)
+        if before:
+            return self._read_buckets(name, before), self.read(name)
+        versions = self.committed_versions(name, then)
+        return self.spark.read.parquet(f"{self.table_path(name)}/{versions[-1]}") if versions else None, self.read(name)
+
     # ---------------------------------------------------- file-replaced table
     def append_load(self, name: str, df: DataFrame, load_id: str, partition_by: list[str]) -> None:
         """Write one load's rows under ``load_id`` without touching others."""
