@@ -8,6 +8,7 @@ notice stands there, with how many edits, and where it begins and ends.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,25 +20,35 @@ from rinkspark.session import ship_package
 
 
 class Notice(NamedTuple):
-    """A phrase of lower-case words, the license it names, and the edits it may differ by."""
+    """A phrase of lower-case words, the license it names, and the edits it may differ by.
+
+    A word in ``fixed`` must stand there unaltered: "it license" is no misspelt "mit license"."""
 
     phrase: str
     label: str
     edits: int
+    fixed: str = ""
 
 
 #: The phrases whose exact places are reported.
 EXACT_PHRASES = ("mit license", "apache license", "general public license")
 
+#: Short names of licenses, then sentences by which their notices are known.
 NOTICES = (
-    Notice("mit license", "mit", 1),
+    Notice("mit license", "mit", 1, "mit"),
     Notice("apache license", "apache", 2),
     Notice("general public license", "gpl", 3),
-    Notice("bsd license", "bsd", 1),
+    Notice("bsd license", "bsd", 1, "bsd"),
     Notice("mozilla public license", "mpl", 3),
     Notice("creative commons", "cc", 2),
     Notice("cc by", "cc", 0),
     Notice("all rights reserved", "reserved", 2),
+    Notice("permission is hereby granted free of charge to any person obtaining a copy", "mit", 4),
+    Notice("redistribution and use in source and binary forms with or without modification", "bsd", 4),
+    Notice("permission to use copy modify and or distribute this software for any purpose", "isc", 4),
+    Notice("you may not use this file except in compliance with the license", "apache", 4),
+    Notice("you can redistribute it and or modify it under the terms of the gnu", "gpl", 4, "gnu"),
+    Notice("this is free and unencumbered software released into the public domain", "unlicense", 4),
 )
 
 #: Letters and digits stay, A-Z in lower case, as do bytes outside ASCII; all else parts words.
@@ -75,8 +86,10 @@ class NoticeFinder:
             self.notices.append((notice, phrase, seeds(phrase, notice.edits), bounded))
 
     def find(self, words: bytes) -> list[dict]:
-        """One hit per place: all exact places, and misspelt ones that overlap no better hit of the same notice."""
-        hits = []
+        """One hit per place, in text order: exact places, and misspelt ones that overlap no better hit of the same notice.
+
+        Time grows with the text's length and number of notices, not with its square."""
+        hits: list[tuple[int, int, int, Notice]] = []
         for notice, phrase, pieces, bounded in self.notices:
             starts = set()
             for offset, piece in pieces:
@@ -92,17 +105,29 @@ class NoticeFinder:
                 elif notice.edits:
                     low = max(0, start - notice.edits - 1)
                     match = bounded.search(words[low:end + notice.edits + 1])
-                    if match:
+                    if match and (not notice.fixed or notice.fixed.encode() in match.group().split()):
                         places[low + match.start(), low + match.end()] = sum(match.fuzzy_counts)
-            taken: list[tuple[int, int]] = []
-            for (start, end), edits in sorted(places.items(), key=lambda place: (place[1], place[0])):
-                if edits and any(start < high and low < end for low, high in taken):
-                    continue
-                taken.append((start, end))
-                hits.append({"phrase": notice.phrase, "label": notice.label, "edits": edits,
-                             "first_word": words.count(b" ", 0, start) - 1,
-                             "found": words[start:end].decode(errors="replace")})
-        return hits
+            hits += [(start, end, edits, notice) for (start, end), edits in best_places(places)]
+        found, word, at = [], -1, 0
+        for start, end, edits, notice in sorted(hits):
+            word, at = word + words.count(b" ", at, start), start
+            found.append({"phrase": notice.phrase, "label": notice.label, "edits": edits, "first_word": word,
+                          "found": words[start:end].decode(errors="replace")})
+        return found
+
+
+def best_places(places: dict[tuple[int, int], int]) -> list[tuple[tuple[int, int], int]]:
+    """Of places with their edits, all exact ones, and others that overlap none with fewer edits."""
+    taken: list[tuple[int, int]] = []
+    kept = []
+    for place, edits in sorted(places.items(), key=lambda found: (found[1], found[0])):
+        # Places taken so far are in order and apart, so only the neighbours can overlap.
+        at = bisect(taken, place)
+        if edits and any(place[0] < high and low < place[1] for low, high in taken[max(0, at - 1):at + 1]):
+            continue
+        taken.insert(at, place)
+        kept.append((place, edits))
+    return kept
 
 
 def find_notices(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
@@ -134,7 +159,8 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the
     exact places of three common phrases; ``labels`` adds what misspelt and
     further notices name.  ``score`` is 1 for an exact notice and falls with
-    the share of edits; it is 0 without any notice.
+    the share of edits; it is 0 without any notice.  ``notices`` lists all
+    places with their edits, first word and the text found there.
     """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     exact = F.filter("hits", lambda h: (h["edits"] == 0) & h["phrase"].isin(*EXACT_PHRASES))
@@ -145,4 +171,4 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_min(F.col("exact.first_word")).alias("first_word"),
         F.array_max(F.col("exact.first_word")).alias("last_word"),
         labels("exact").alias("base_labels"), labels("hits").alias("labels"),
-        F.coalesce(F.array_max(closeness), F.lit(0.0)).alias("score"))
+        F.coalesce(F.array_max(closeness), F.lit(0.0)).alias("score"), F.col("hits").alias("notices"))

@@ -124,8 +124,10 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
 
     chosen = (labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic_label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    # An id may have many rows, so the rows found are bounded as well.
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic_label", "text")
-              .mapInArrow(terms, "toxic int, terms binary").toArrow())
+              .mapInArrow(terms, "toxic int, terms binary")
+              .orderBy(F.xxhash64("terms"), "terms", "toxic").limit(sample_rows).toArrow())
     sample = sample.sort_by([("toxic", "ascending"), ("terms", "ascending")])
     return fit([np.frombuffer(row, np.uint64) for row in sample["terms"].to_pylist()],
                sample["toxic"].to_numpy().astype(float))

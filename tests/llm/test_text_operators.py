@@ -2,10 +2,12 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rinkspark.llm import fingerprints, jaccard_join, licenses, mixing, pseudonyms, quality, sharding, toxicity, url_filter
 
@@ -209,3 +211,47 @@ def test_shards_are_level(spark):
     placed = sharding.assign_shards(rows, 7).toPandas()
     assert placed.groupby("shard").size().agg(["min", "max"]).tolist() == [142, 143]
     assert placed[placed.source_key == "=a"].groupby("shard").size().between(46, 49).all()
+
+
+def test_notices_by_comparing_all_words():
+    """Made-up words around exact notices: every place is found, as by comparing each run of words."""
+    random = np.random.default_rng(3)
+    vocabulary = ["mit", "license", "apache", "general", "public", "it", "cc", "by", "bsd", "word"]
+    finder = licenses.NoticeFinder(licenses.NOTICES)
+    for _ in range(200):
+        words = list(random.choice(vocabulary, random.integers(0, 60)))
+        found = [(h["first_word"], h["phrase"]) for h in finder.find(licenses.plain_words(" ".join(words))) if h["edits"] == 0]
+        wanted = [(i, n.phrase) for n in licenses.NOTICES for i in range(len(words))
+                  if words[i:i + len(n.phrase.split())] == n.phrase.split()]
+        assert sorted(found) == sorted(wanted)
+
+
+def test_names_of_licenses_are_not_guessed():
+    labels = lambda text: {h["label"] for h in licenses.NoticeFinder(licenses.NOTICES).find(licenses.plain_words(text))}
+    assert labels("you need an IT license here") == set()
+    assert labels("under the MIT licence") == {"mit"}
+    assert labels("Permission is hereby granted, free of charge, to any persn obtaining a\ncopy of this software") == {"mit"}
+
+
+def test_many_notices_take_proportional_time():
+    finder = licenses.NoticeFinder(licenses.NOTICES)
+    seconds = []
+    for notices in (5_000, 40_000):
+        words = licenses.plain_words("the apache licnse and mit license " * notices)
+        start = time.perf_counter()
+        hits = finder.find(words)
+        seconds.append(time.perf_counter() - start)
+        assert len(hits) == 2 * notices and hits[-1]["first_word"] == 6 * notices - 2
+    assert seconds[1] < 20 * seconds[0]
+
+
+def test_fit_sample_is_bounded_by_rows(spark):
+    """Made-up documents that share one labelled id."""
+    docs = spark.range(60).select(F.lit(1).cast("long").alias("doc_id"), F.concat(F.lit("word "), F.col("id")).alias("text"))
+    sizes = []
+    original, toxicity.fit = toxicity.fit, lambda documents, toxic: sizes.append(len(documents))
+    try:
+        toxicity.learn(docs, spark.createDataFrame([(1, 1)], "doc_id long, toxic int"), sample_rows=25)
+    finally:
+        toxicity.fit = original
+    assert sizes == [25]
