@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rinkspark.functions.rates import per_60_checked
 from rinkspark.operators.ordering import earliest_and_latest
-from rinkspark.plans import (absences, catch_up, controls, export, inference, ingest, injuries, performance, projection, ridge,
+from rinkspark.plans import (absences, catch_up, controls, export, full_build, inference, ingest, injuries, performance, projection, ridge,
                              schedule_audit, shooter_summaries, shot_reports, triangulation, xg)
 from rinkspark.plans.context import StudyInputs
 from rinkspark.session import new_run_dir, stored
@@ -38,6 +38,12 @@ def warehouse_refresh(spark: SparkSession, tables_dir: str, warehouse_dir: str |
     return ingest.refresh_warehouse(wh, _t(spark, tables_dir, "schedule_docs"), _t(spark, tables_dir, "shot_rows"))
 
 
+def warehouse_full_build(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build every raw, clean and mart table from the landed inputs; returns the rows stored per table."""
+    names = ["schedule_docs", "shot_rows", "game_logs", "team_rosters", "injury_pages", "missed_game_labels"]
+    return full_build.build_everything(_wh(spark, warehouse_dir), {name: _t(spark, tables_dir, name) for name in names})
+
+
 def warehouse_catch_up(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
                        built_before: dt.datetime = dt.datetime(2025, 2, 1)) -> DataFrame:
     """Bring a warehouse up to date with what landed since its last load; returns every stored row that this changed.
@@ -533,6 +539,14 @@ def injury_list_vs_absences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return triangulation.report_vs_absences(report_eps, ids, ctx.episodes(3))
 
 
+def reported_injury_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change in scoring after return by reported injury type, beside unreported absences."""
+    ctx, report_eps, ids = _report_links(spark, tables_dir)
+    snapshots = injuries.injury_snapshots(ctx.table("injury_pages"))
+    return triangulation.recovery_by_injury(report_eps, ids, snapshots, ctx.episodes(3),
+                                            performance.pre_post_metrics(ctx.episodes(3), ctx.appearances))
+
+
 def game_injury_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every game a skater played or missed, with the injury status last reported before it."""
     ctx = StudyInputs(spark, tables_dir)

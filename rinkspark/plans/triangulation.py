@@ -46,15 +46,20 @@ def _players_by_name(snapshots: DataFrame, rosters: DataFrame, schedule: DataFra
     return per.filter(F.col("_n") == 1).drop("_n")
 
 
-def report_vs_absences(report_episodes: DataFrame, ids: DataFrame, absence_eps: DataFrame) -> DataFrame:
-    """Each absence episode with the earliest overlapping injury-report
-    episode of the same player and season (if any)."""
+def _with_reports(report_episodes: DataFrame, ids: DataFrame, absence_eps: DataFrame) -> DataFrame:
+    """Each absence episode beside every report of its player and season, and whether the two overlap."""
     rep = report_episodes.select("league_code", "player_csk", "opened_on", "closed_on",
                                  season_of_date("opened_on").alias("season")) \
         .join(ids, ["league_code", "season", "player_csk"])
-    j = absence_eps.join(rep, ["player_id", "season"], "left").withColumn(
+    return absence_eps.join(rep, ["player_id", "season"], "left").withColumn(
         "_overlap", F.col("opened_on").isNotNull() & (F.col("opened_on") <= F.col("last_missed_date"))
         & (F.col("closed_on").isNull() | (F.col("closed_on") > F.col("first_missed_date"))))
+
+
+def report_vs_absences(report_episodes: DataFrame, ids: DataFrame, absence_eps: DataFrame) -> DataFrame:
+    """Each absence episode with the earliest overlapping injury-report
+    episode of the same player and season (if any)."""
+    j = _with_reports(report_episodes, ids, absence_eps)
     best = j.groupBy("episode_id", "player_id", "season", "team_id", "first_missed_date", "last_missed_date",
                      "n_games_missed").agg(
         F.min(F.when(F.col("_overlap"), F.struct("opened_on", "closed_on"))).alias("_r"))
@@ -117,3 +122,24 @@ def injury_status(appearances: DataFrame, snapshots: DataFrame, reports: DataFra
     return typed.select(
         *games.columns, F.when(F.col("opened_on").isNull(), "none").when(F.col("closed_on") < F.col("game_date"), "cleared")
         .otherwise("listed").alias("status"), "opened_on", F.when(F.col("injury_type") != "", F.col("injury_type")).alias("injury_type"))
+
+
+def recovery_by_injury(report_episodes: DataFrame, ids: DataFrame, snapshots: DataFrame, absence_eps: DataFrame,
+                       pre_post: DataFrame) -> DataFrame:
+    """Change in scoring after return by reported injury type, beside absences that nobody reported.
+
+    An absence has the type given when its report opened: of several reports
+    the one opened first, then the one with the smaller slug.  'unknown' is a
+    report without a type, 'unreported' an absence without a report."""
+    matched = _with_reports(report_episodes, ids, absence_eps).groupBy(*absence_eps.columns).agg(
+        F.min(F.when(F.col("_overlap"), F.struct("opened_on", "player_csk", "league_code"))).alias("report"))
+    texts = snapshots.groupBy("league_code", "player_csk", F.col("snapshot_date").alias("opened_on")).agg(
+        F.max(F.lower(F.trim("injury_type"))).alias("text"))
+    typed = (matched.select("episode_id", "n_games_missed", "return_game_id", "report.*")
+             .join(texts, ["league_code", "player_csk", "opened_on"], "left")
+             .withColumn("injury_type", F.when(F.col("opened_on").isNull(), "unreported")
+                         .when(F.col("text") != "", F.col("text")).otherwise("unknown")))
+    return (typed.join(pre_post.select("episode_id", "delta"), "episode_id", "left").groupBy("injury_type")
+            .agg(F.count(F.lit(1)).alias("n_absences"), F.count("return_game_id").alias("n_returned"),
+                 F.avg("n_games_missed").alias("mean_games_missed"), F.count("delta").alias("n_compared"),
+                 F.avg("delta").alias("mean_delta"), F.stddev_samp("delta").alias("sd_delta")))

@@ -5,10 +5,11 @@ import pytest
 
 import oracle
 from rinkspark import jobs, streaming
-from rinkspark.plans import (absences_sql, ingest_sql, injuries_sql, performance_sql, schedule_audit_sql,
-                             shot_reports_sql)
+from rinkspark.plans import (absences_sql, full_build_sql, ingest_sql, injuries_sql, performance_sql,
+                             schedule_audit_sql, shot_reports_sql)
 
 CASES = {
+    "warehouse_full_build": full_build_sql.WAREHOUSE_FULL_BUILD_SQL,
     "warehouse_refresh": ingest_sql.SHOTS_PER_GAME_SQL,
     "shot_leaderboard_report": ingest_sql.LEADERBOARD_SQL,
     "load_counts": ingest_sql.LOAD_COUNTS_SQL,
