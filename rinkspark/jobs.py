@@ -232,6 +232,12 @@ def xg_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return xg.xg_model(_t(spark, tables_dir, "shot_rows"))
 
 
+def xg_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the expected-goal model and the feed's own values diverge, and which is nearer the goals scored."""
+    feed = _t(spark, tables_dir, "shot_rows")
+    return xg.xg_divergences(xg.xg_model(feed), shots.feed_in_season(feed), shot_reports.shot_features(feed))
+
+
 def xg_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return xg.xg_model_comparison(_t(spark, tables_dir, "shot_rows"))
 

@@ -105,6 +105,25 @@ def xg_model_comparison(feed: DataFrame) -> DataFrame:
     return out.unionByName(_score_table(vendor_rows, "vendor", "x_goal"))
 
 
+def xg_divergences(scored: DataFrame, feed: DataFrame, features: DataFrame) -> DataFrame:
+    """Where a model and the feed's own values diverge, by shot type and ten-foot distance band.
+
+    ``scored`` has p_goal per shot, ``features`` the distance.  ``nearer``
+    tells whose mean lies closer to the goal rate; shots without a value of
+    the feed are left out, and a missing type or distance is a group of its own."""
+    own = scored.select("source_file", F.col("shot_id").alias("shotID"), "p_goal")
+    values = feed.where("xGoal IS NOT NULL").groupBy("source_file", "shotID").agg(
+        F.min(F.struct(normalise_code("shotType").alias("shot_type"), "goal", "xGoal")).alias("v"))
+    shots = (own.join(values, ["source_file", "shotID"]).join(features.select("source_file", "shotID", "distance"), ["source_file", "shotID"])
+             .select("v.*", "p_goal", F.floor(F.col("distance") / 10).cast("int").alias("distance_band")))
+    means = shots.groupBy("shot_type", "distance_band").agg(
+        F.count(F.lit(1)).alias("n_shots"), F.avg("goal").alias("goal_rate"), F.avg("xGoal").alias("vendor_mean"),
+        F.avg("p_goal").alias("own_mean"))
+    own_off, vendor_off = (F.abs(F.col(c) - F.col("goal_rate")) for c in ("own_mean", "vendor_mean"))
+    return means.withColumn("gap", F.col("own_mean") - F.col("vendor_mean")).withColumn(
+        "nearer", F.when(own_off < vendor_off, "own").when(vendor_off < own_off, "vendor").otherwise("equal"))
+
+
 def baseline_log_loss(shots: DataFrame, train_season: int = 2023, test_season: int = 2024) -> DataFrame:
     """Log loss on the test season of the training season's goal rate."""
     rate = shots.filter(F.col("season") == train_season).agg(F.avg("label")).scalar()

@@ -172,3 +172,16 @@ def test_ridge_ranks_every_league_season(spark, data_root):
     for _, season in rows.groupby(["league_code", "season"]):
         ordered = season.sort_values("rank")
         assert list(ordered["rank"]) == list(range(1, len(season) + 1)) and ordered["rapm"].is_monotonic_decreasing
+
+
+def test_xg_divergences_add_up(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    groups = jobs.xg_divergences(spark, tables).collect()
+    rated = jobs._t(spark, tables, "shot_rows").where("season = 2024 AND xGoal IS NOT NULL AND source_file LIKE '%2024%'")
+    exact = rated.select("source_file", "shotID", "goal", "xGoal").distinct().toPandas()
+    assert sum(g.n_shots for g in groups) == len(exact)
+    assert sum(g.n_shots * g.goal_rate for g in groups) == pytest.approx(exact.goal.sum())
+    assert sum(g.n_shots * g.vendor_mean for g in groups) == pytest.approx(exact.xGoal.sum())
+    for g in groups:
+        own, vendor = abs(g.own_mean - g.goal_rate), abs(g.vendor_mean - g.goal_rate)
+        assert g.nearer == ("own" if own < vendor else "vendor" if vendor < own else "equal")
