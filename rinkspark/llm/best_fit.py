@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkspark.llm.store import sized, written
-from rinkspark.llm.tokens import Encoder
+from rinkspark.llm.tokens import shared_encoder
 from rinkspark.session import ship_package
 
 #: Results are passed on whenever ids of about this many bytes are ready.
@@ -134,7 +134,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         tokenizer = spark.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = Encoder(tokenizer.value), TaskContext.get().partitionId()
+        encoder, task = shared_encoder(tokenizer.value), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
             rows, size = [], 0

@@ -6,9 +6,10 @@ import random
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from rinkspark.llm import best_fit, merkle, packing, periodic_runs, pseudonyms
+from rinkspark.llm import best_fit, merkle, packing, periodic_runs, pseudonyms, tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, length string, place string"
 TOKENIZERS = {packing.pack_documents: "byte_bpe_50k.json", best_fit.pack_best_fit: "word_bpe_49k.json"}
@@ -99,6 +100,26 @@ def test_manifest_of_odd_rows(docs, rows):
     assert [r.doc_id for r in checked if not r.verified] == [5]
 
 
+@pytest.mark.parametrize("file", TOKENIZERS.values())
+def test_each_word_is_tokenized_once_per_worker(file, monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as opened:
+        encoder = tokens.shared_encoder(opened.read())
+        opened.seek(0)
+        assert tokens.shared_encoder(opened.read()) is encoder
+    # Made-up words, numbers and marks.
+    texts = ["Zorbel quandry, it's 10 (über) fünf,\n\n  drei: x.y0 0 00 'tis a's,s ", "", None, "0", "é, ×, ×× a×, ½0 ٠ ０ 0",
+             "they'll-'ll a<|endoftext|>b \u00a0 c\u0301,\u0338 d=\u0338 e\u3000 f", " \t\r\n ", "a\x000 \x0b0,b"]
+    whole = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == whole
+    known = len(encoder.known)
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts[::-1]))] == whole[::-1]
+    assert len(encoder.known) == known == len(encoder.known.unique())
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 0)
+    for text, ids in zip(texts, whole, strict=True):
+        assert next(encoder.encode(pa.array([text], pa.string()))).tolist() == ids
+    assert len(encoder.known) < known
+
+
 @pytest.mark.parametrize("pack", TOKENIZERS)
 def test_packed_ids_are_those_of_whole_texts(docs, rows, pack):
     from tokenizers import Tokenizer
