@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkspark.llm.tokens import Encoder
+from rinkspark.llm.tokens import shared_encoder
 from rinkspark.session import ship_package
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -50,7 +50,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048, en
         tokenizer = spark.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer.value)
+        encoder = shared_encoder(tokenizer.value)
         for batch in batches:
             rows: list[tuple] = []
             size = 0
