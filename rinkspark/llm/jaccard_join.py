@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkspark.llm.store import BROADCAST_ROWS, sized, written
@@ -206,17 +206,16 @@ def components(links: DataFrame) -> DataFrame:
 
     Every round hangs each node's larger neighbours, and then its smaller
     ones, on the smallest; this ends in stars after about log(n) rounds.
+    A round shuffles three times: by node for each half, and to drop repeated links.
     """
     edges = written(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
                     .where("node <> component").distinct(), "links")
-    state = None
+    state, by_node = None, Window.partitionBy("node")
     while True:
         both = edges.unionByName(edges.select(F.col("component").alias("node"), F.col("node").alias("component")))
-        lowest = both.groupBy("node").agg(F.least(F.min("component"), F.col("node")).alias("low"))
-        large = (both.where("component > node").join(lowest, "node")
-                 .select(F.col("component").alias("node"), F.col("low").alias("component")).distinct())
-        lowest = large.groupBy("node").agg(F.min("component").alias("low"))
-        small = large.join(lowest, "node").select(
+        large = (both.withColumn("low", F.least(F.min("component").over(by_node), "node")).where("component > node")
+                 .select(F.col("component").alias("node"), F.col("low").alias("component")))
+        small = large.withColumn("low", F.min("component").over(by_node)).select(
             F.explode(F.array(F.struct("node", F.col("low").alias("component")),
                               F.struct(F.col("component").alias("node"), F.col("low").alias("component")))).alias("e"))
         edges = written(small.select("e.*").where("node <> component").distinct(), "links")

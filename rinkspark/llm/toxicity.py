@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,11 +78,10 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, size: int = 4, epochs: i
     none = Machine(np.zeros(0, np.uint64), np.zeros(0), np.zeros((0, size)), bias)
     if not len(toxic) or toxic.min() == toxic.max():
         return none
-    terms, counts = np.unique(np.concatenate(documents), return_counts=True)
-    terms = terms[counts >= least]
+    terms = frequent_terms(documents, least)
     if not len(terms):
         return none
-    places = [find_terms(terms, document) for document in documents]
+    places = all_places(terms, documents)
     used = np.array([i for i, known in enumerate(places) if len(known)])
     random = np.random.default_rng(seed)
     # Columns: the weight, then the vector.
@@ -103,6 +103,26 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, size: int = 4, epochs: i
     return Machine(terms, values[:, 0], values[:, 1:], bias)
 
 
+def frequent_terms(documents: list[np.ndarray], least: int) -> np.ndarray:
+    """The sorted terms that at least ``least`` documents have."""
+    # Sorted in place: the terms of all documents are the largest array of a fit.
+    every = np.concatenate(documents)
+    every.sort()
+    starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(every)), bool), every[1:] != every[:-1]]))
+    return every[starts[np.diff(starts, append=len(every)) >= least]]
+
+
+def all_places(terms: np.ndarray, documents: list[np.ndarray]) -> list[np.ndarray]:
+    """``find_terms`` of each document, as parts of one array, whose memory is given back as a whole."""
+    flat, end, places = np.empty(sum(map(len, documents)), np.int32), 0, []
+    for document in documents:
+        known = find_terms(terms, document)
+        places.append(flat[end:end + len(known)])
+        places[-1][:] = known
+        end += len(known)
+    return places
+
+
 def find_terms(terms: np.ndarray, document: np.ndarray) -> np.ndarray:
     """The places in ``terms`` of those terms that the document has."""
     at = np.minimum(np.searchsorted(terms, document), len(terms) - 1)
@@ -128,9 +148,11 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic_label", "text")
               .mapInArrow(terms, "toxic int, terms binary")
               .orderBy(F.xxhash64("terms"), "terms", "toxic").limit(sample_rows).toArrow())
-    sample = sample.sort_by([("toxic", "ascending"), ("terms", "ascending")])
-    return fit([np.frombuffer(row, np.uint64) for row in sample["terms"].to_pylist()],
-               sample["toxic"].to_numpy().astype(float))
+    order = pc.sort_indices(sample, [("toxic", "ascending"), ("terms", "ascending")])
+    # The documents are views of the received table, not copies.
+    rows = sample["terms"]
+    return fit([np.frombuffer(rows[place].as_buffer(), np.uint64) for place in order.to_pylist()],
+               sample["toxic"].to_numpy()[order.to_numpy()].astype(float))
 
 
 def score(docs: DataFrame, machine: Machine) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -115,6 +116,36 @@ def test_machine_learns_frequent_terms():
     assert ((scores > 0) == toxic).mean() > 0.97
 
 
+def test_fit_needs_little_memory_beside_its_documents():
+    """Made-up documents of 16 MB; their terms are copied once, and the places of known ones take half as much."""
+    chance = np.random.default_rng(4)
+    terms = [np.unique(chance.integers(0, 20_000, 1000)).astype(np.uint64) for _ in range(2000)]
+    tracemalloc.start()
+    try:
+        toxicity.fit(terms, (np.arange(2000) % 2).astype(float), epochs=0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * sum(t.nbytes for t in terms)
+
+
+def test_components_shuffle_three_times_a_round(spark, monkeypatch):
+    """A chain, a ring and a star, with repeated links, links of nodes to themselves and negative ids."""
+    plans, write = [], jaccard_join.written
+
+    def watched(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, label)
+
+    monkeypatch.setattr(jaccard_join, "written", watched)
+    links = ([(i, i + 1) for i in range(-20, 0)] + [(100 + i, 100 + (i + 1) % 7) for i in range(7)]
+             + [(250, i) for i in range(200, 250)] + [(250, 200), (5, 5)])
+    found = jaccard_join.components(spark.createDataFrame(links, "a long, b long")).collect()
+    expected = {i: -20 for i in range(-19, 1)} | {i: 100 for i in range(101, 107)} | {i: 200 for i in range(201, 251)}
+    assert len(found) == len(expected) and {r.node: r.component for r in found} == expected
+    assert max(plan.count("Exchange hashpartitioning") for plan in plans) == 3
+
+
 def test_toxicity_scores_odd_rows(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     scored = toxicity.score(docs, toxicity.learn(docs, labels)).toPandas()
